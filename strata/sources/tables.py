@@ -69,15 +69,26 @@ def create_database(spark: SparkSession, database: str) -> None:
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
-                   properties: Mapping[str, str] | None = None, replace: bool = True) -> None:
-    """Register (or re-point) a catalog table over files at ``path``."""
+                   properties: Mapping[str, str] | None = None, replace: bool = True,
+                   schema: StructType | None = None, partition_by: list[str] | None = None) -> None:
+    """Register (or re-point) a catalog table over files at ``path``.
+
+    With ``schema`` the columns are declared, so an empty folder can be registered too;
+    ``partition_by`` columns must be part of ``schema`` and their folders are recovered.
+    """
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+    cols = ""
+    if schema is not None:
+        cols = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     props = ""
     if properties:
         body = ", ".join(f"'{k}' = '{_sql_text(v)}'" for k, v in properties.items())
         props = f" TBLPROPERTIES ({body})"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'{props}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{parts} LOCATION '{path}'{props}")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
 
 
