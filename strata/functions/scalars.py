@@ -18,14 +18,14 @@ TITLE_GROUPS: dict[str, str] = {
 
 def extract_title(name: Column) -> Column:
     """First maximal run of ASCII letters directly followed by a full stop; '' when none."""
-    return F.regexp_extract(name, r"(?<![A-Za-z])([A-Za-z]+)\.", 1)
+    return F.regexp_extract(name, r"(^|[^A-Za-z])([A-Za-z]+)\.", 2)
 
 
 def title_group(name: Column) -> Column:
     """Title of a name with rare titles grouped; other titles unchanged."""
     t = extract_title(name)
     mapping = F.create_map(*[x for k, v in TITLE_GROUPS.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.element_at(mapping, t), t)
+    return F.coalesce(F.try_element_at(mapping, t), t)
 
 
 def presence_flag(c: Column) -> Column:

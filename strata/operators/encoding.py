@@ -32,7 +32,7 @@ def label_encode(df: DataFrame, columns: Sequence[str], vocab: dict[str, list[st
     for c in df.columns:
         if c in columns:
             mapping = F.create_map(*[x for i, v in enumerate(vocab[c]) for x in (F.lit(v), F.lit(i))])
-            out.append(F.element_at(mapping, F.col(c).cast("string")).alias(c) if vocab[c]
+            out.append(F.try_element_at(mapping, F.col(c).cast("string")).alias(c) if vocab[c]
                        else F.lit(None).cast("int").alias(c))
         else:
             out.append(F.col(c))

@@ -300,3 +300,26 @@ class FeatureStore:
         else:
             out += [F.col("prediction").cast("double").alias("prediction")]
         return scored.select(*out)
+
+
+def update_matched(spark: SparkSession, table: str, path: str, source: DataFrame, key: str, column: str) -> DataFrame:
+    """Add ``column`` to a stored table if missing and set it on rows whose key matches ``source``.
+
+    Never inserts: source keys absent from the table add no rows. Unmatched rows keep
+    their value (NULL for a new column). Source keys must be present and unique. The
+    updated rows are checkpointed before they replace the stored files.
+    """
+    FeatureStore.check_keys(source, [key])
+    stored = spark.read.parquet(path)
+    src = source.select(F.col(key).alias("_uk"), F.col(column).alias("_uv"), F.lit(True).alias("_hit"))
+    joined = stored.join(src, stored[key] == src["_uk"], "left")
+    new_type = source.schema[column].dataType
+    value = F.when(F.col("_hit").isNotNull(), F.col("_uv"))
+    if column in stored.columns:
+        value = value.otherwise(F.col(column))
+    cols = [F.col(c) for c in stored.columns if c != column] + [value.cast(new_type).alias(column)]
+    if column in stored.columns:
+        cols = [value.cast(new_type).alias(c) if c == column else F.col(c) for c in stored.columns]
+    updated = checkpoint(joined.select(*cols))
+    tables.save_table(spark, updated, table, path)
+    return spark.table(table)
