@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import ship_package
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -217,6 +219,7 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
         rows = [(c, i, float(acc[c][i])) for c in names for i in range(points)]
         yield pd.DataFrame(rows, columns=["column_name", "point", "ksum"])
 
+    ship_package(spark)
     sums = (df.select(*[F.col(c).cast("double").alias(c) for c in names])
             .mapInPandas(partial_sums, "column_name string, point int, ksum double")
             .groupBy("column_name", "point").agg(F.sum("ksum").alias("ksum")))
@@ -317,6 +320,7 @@ def pearson_residuals(cells: DataFrame, row: str, col: str, count: str = "househ
 def chi_squared_test(cells: DataFrame, row: str, col: str, count: str = "households",
                      shift_zeros: float = 0.5) -> DataFrame:
     """Statistic, degrees of freedom and upper-tail p-value of the chi-squared independence test."""
+    ship_package(cells.sparkSession)
     res = pearson_residuals(cells, row, col, count, shift_zeros)
     stat = res.agg(F.sum(F.col("residual") * F.col("residual")).alias("statistic"),
                    ((F.count_distinct(row) - 1) * (F.count_distinct(col) - 1)).cast("int").alias("dof"))

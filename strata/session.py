@@ -56,3 +56,34 @@ def run_folder(spark: SparkSession, kind: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{_strip_trailing(data_dir)}/{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Functions that run inside tasks (``mapInPandas``, pandas UDFs) refer to helpers of
+    this package; the package is zipped on the driver and handed to ``addPyFile``,
+    which is how Spark distributes Python code to executors.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import strata
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(strata.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="strata-pyfiles-"), "strata.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
