@@ -11,9 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from strata.session import ship_package
 
@@ -189,9 +193,6 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
     ``max + 3h``. Each partition adds up its kernel values per grid point with numpy and
     Spark sums the partial sums, so rows are never multiplied by the grid.
     """
-    import numpy as np
-    import pandas as pd
-
     spark = df.sparkSession
     rng = _ranges(df, columns)
     params = []
@@ -231,12 +232,16 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
         (F.col("ksum") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair, over rows where both are present (one aggregation pass).
+def correlation_matrix(df: DataFrame, columns: Sequence[str], wide: int = 10) -> DataFrame:
+    """Pearson r for every ordered pair, over rows where both are present.
 
-    NULL when fewer than two rows pair up or either column is constant on them;
-    the diagonal is exactly 1 where defined.
+    NULL when fewer than two rows pair up or either column is constant on them; the
+    diagonal is exactly 1 where defined. Up to ``wide`` columns this is one native
+    aggregation; wider inputs sum pairwise-complete moments per partition with matrix
+    products and let Spark add them, instead of planning thousands of aggregates.
     """
+    if len(columns) > wide:
+        return _correlation_by_moments(df, columns)
     aggs, pairs = [], []
     for i, x in enumerate(columns):
         for j in range(i, len(columns)):
@@ -257,6 +262,50 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _long_from_struct_array(row, structs)
 
 
+def _correlation_by_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    p = len(columns)
+    names = list(columns)
+
+    def partial(batches):
+        cnt = np.zeros((p, p))
+        sx = np.zeros((p, p))
+        sxx = np.zeros((p, p))
+        sxy = np.zeros((p, p))
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = pdf[names].to_numpy(dtype=np.float64, na_value=np.nan)
+            m = (~np.isnan(x)).astype(np.float64)
+            x0 = np.where(np.isnan(x), 0.0, x)
+            cnt += m.T @ m
+            sx += x0.T @ m
+            sxx += (x0 * x0).T @ m
+            sxy += x0.T @ x0
+        i, j = np.triu_indices(p)
+        yield pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "n": cnt[i, j], "sx": sx[i, j],
+                            "sy": sx[j, i], "sxx": sxx[i, j], "syy": sxx[j, i], "sxy": sxy[i, j]})
+
+    ship_package(df.sparkSession)
+    sums = (df.select(*[F.col(c).cast("double").alias(c) for c in names])
+            .mapInPandas(partial, "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double")
+            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
+    n = F.col("n")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    ok = (n >= 2) & (vx > F.lit(1e-12) * n * F.col("sxx")) & (vy > F.lit(1e-12) * n * F.col("syy"))
+    r = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0))
+               .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy)))))
+    spark = df.sparkSession
+    idx = spark.createDataFrame([(k, c) for k, c in enumerate(names)], "k int, name string")
+    upper = sums.select("i", "j", r.alias("r"))
+    both = upper.unionByName(upper.where(F.col("i") != F.col("j"))
+                             .select(F.col("j").alias("i"), F.col("i").alias("j"), "r"))
+    return (both.join(F.broadcast(idx.withColumnRenamed("k", "i").withColumnRenamed("name", "x")), "i")
+            .join(F.broadcast(idx.withColumnRenamed("k", "j").withColumnRenamed("name", "y")), "j")
+            .select("x", "y", "r"))
+
+
 def theils_u(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Theil's U for each ordered pair (x, y): ``(H(x) + H(y) - H(x,y)) / H(x)``, 1 when ``H(x) = 0``.
 
@@ -329,8 +378,6 @@ def chi_squared_test(cells: DataFrame, row: str, col: str, count: str = "househo
 
 def chi2_upper_tail(stat: Column, dof: Column) -> Column:
     """Upper tail of the chi-squared distribution, as a vectorised pandas UDF."""
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("double")
     def _q(x: pd.Series, k: pd.Series) -> pd.Series:
@@ -395,18 +442,18 @@ def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
     interpolate linearly; whiskers end at the furthest values within 1.5 IQR of the box.
     """
     v = df.where(F.col(value).isNotNull()).select(
-        F.explode(F.array(F.col(group).cast("int"), F.lit(None).cast("int"))).alias(group),
+        F.explode(F.array(F.col(group).cast("int"), F.lit(None).cast("int"))).alias("_g"),
         F.col(value).cast("double").alias("_v"))
-    q = v.groupBy(group).agg(F.count(F.lit(1)).cast("bigint").alias("n"),
+    q = (v.groupBy("_g").agg(F.count(F.lit(1)).cast("bigint").alias("n"),
                              F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(group, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+         .select(F.col("_g").alias("_qg"), "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                 F.col("_q")[2].alias("q3")))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    # Quartile rows are one per group, so they are joined back by a null-safe key.
-    j = v.join(F.broadcast(q), v[group].eqNullSafe(q[group])).drop(q[group])
-    w = j.groupBy(group).agg(
+    # One quartile row per group (groups are few), joined back by a null-safe key.
+    j = v.join(F.broadcast(q), v["_g"].eqNullSafe(q["_qg"]))
+    return j.groupBy("_qg", "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"),
-        F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).cast("bigint").alias("outliers"))
-    return q.join(w, q[group].eqNullSafe(w[group])).select(
-        q[group], "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+        F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).cast("bigint").alias("outliers"),
+    ).select(F.col("_qg").alias(group), "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
