@@ -155,12 +155,20 @@ def point_in_time_lookup(base: DataFrame, features: DataFrame, base_keys: Sequen
     feats = feats.withColumn("_bucket", _time_bucket("_ts", bucket_hours))
     feat_type = feats.schema["_feat"].dataType
     base_struct = F.struct(*[F.col(c) for c in base_cols])
-    base_ok = base.where(valid).select(
-        *[F.col(b).alias(keys[i]) for i, b in enumerate(base_keys)],
+    # Rows with a NULL key or time match nothing: their keys become NULL and they are spread
+    # over negative salt buckets, so they neither meet feature rows nor pile into one task.
+    salt = F.pmod(F.xxhash64(base_struct), F.lit(1024))
+    base_all = base.select(
+        *[F.when(valid, F.col(b)).alias(keys[i]) for i, b in enumerate(base_keys)],
         F.col(base_ts).alias("_ts"), F.lit(base_kind).alias("_kind"),
         F.lit(None).cast(feat_type).alias("_feat"), base_struct.alias("_base"),
-    ).withColumn("_bucket", _time_bucket("_ts", bucket_hours))
-    base_type = base_ok.schema["_base"].dataType
+        F.when(valid, _time_bucket(base_ts, bucket_hours)).otherwise(F.lit(-1) - salt).alias("_bucket"),
+    )
+    ok = F.col("_ts").isNotNull()
+    for k in keys:
+        ok = ok & F.col(k).isNotNull()
+    base_ok = base_all.where(ok)
+    base_type = base_all.schema["_base"].dataType
 
     # Seeds: for each (key, bucket) holding base rows, the newest feature row of earlier buckets.
     last_per_bucket = feats.groupBy(*keys, "_bucket").agg(
@@ -180,14 +188,12 @@ def point_in_time_lookup(base: DataFrame, features: DataFrame, base_keys: Sequen
     no_base = F.lit(None).cast(base_type).alias("_base")
     unioned = (feats.select(*cols, no_base)
                .unionByName(seeds.select(*cols, no_base))
-               .unionByName(base_ok.select(*cols, "_base")))
+               .unionByName(base_all.select(*cols, "_base")))
     w = (Window.partitionBy(*keys, "_bucket")
          .orderBy(F.when(F.col("_kind") == -1, 0).otherwise(1), "_ts", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = (unioned.select("_kind", "_base", F.last("_feat", ignorenulls=True).over(w).alias("_m"))
                .where(F.col("_kind") == base_kind))
-    out_ok = matched.select(*[F.col(f"_base.{c}").alias(c) for c in base_cols],
-                            *[F.col(f"_m.{f}").alias(f) for f in feature_names])
-    null_feat = [F.lit(None).cast(features.schema[f].dataType).alias(f) for f in feature_names]
-    out_null = base.where(~valid | valid.isNull()).select(*base_cols, *null_feat)
-    return out_ok.unionByName(out_null)
+    return matched.select(*[F.col(f"_base.{c}").alias(c) for c in base_cols],
+                          *[F.col(f"_m.{f}").alias(f) for f in feature_names])
+

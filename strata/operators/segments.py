@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators import clustering
+from strata.session import checkpoint
 
 
 def segment_sizes(labelled: DataFrame, segment: str = "segment") -> DataFrame:
@@ -48,15 +49,38 @@ def labelled_with_category(labelled: DataFrame, demographics: DataFrame, key: st
     return labelled.join(d, labelled[key] == d["_dk"], "inner").select(segment, "category")
 
 
+def rank_within_groups(df: DataFrame, group: str, order: Sequence[str], out: str = "rank") -> DataFrame:
+    """1-based row number within each group by ``order`` (ascending, unique within a group).
+
+    Rows are range-partitioned on (group, order), so one large group is spread over many
+    tasks; the rows per (partition, group) are counted (a number per pair, which is small
+    when groups are few, as segments are), turned into offsets, and added to a row number
+    inside each partition.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    tagged = checkpoint(df.repartitionByRange(parts, group, *order).withColumn("_pid", F.spark_partition_id()))
+    counts = sorted((r["_pid"], r[group], r["n"]) for r in
+                    tagged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("n")).collect())
+    seen: dict = {}
+    offsets = []
+    for pid, g, n in counts:
+        offsets.append((pid, g, seen.get(g, 0)))
+        seen[g] = seen.get(g, 0) + n
+    off = spark.createDataFrame(offsets, f"_pid int, {group} {dict(df.dtypes)[group]}, _off bigint")
+    w = Window.partitionBy("_pid", group).orderBy(*order)
+    return (tagged.join(F.broadcast(off), ["_pid", group])
+            .withColumn(out, (F.col("_off") + F.row_number().over(w)).cast("int")).drop("_pid", "_off"))
+
+
 def silhouette_by_segment(points: DataFrame, key: str, columns: Sequence[str], segment: str = "segment",
                           per_cluster: int | None = None, seed: int = 7) -> DataFrame:
     """Plain-Euclidean silhouette per row with its rank within the segment (1 = highest, ties by key)."""
     pts = clustering.prepare_points(points, key, columns)
     labels = points.select(F.col(key).cast("bigint").alias("_id"), F.col(segment).cast("int").alias("cluster"))
     rows, _ = clustering.silhouette_samples(pts, len(columns), labels, per_cluster=per_cluster, seed=seed)
-    w = Window.partitionBy("cluster").orderBy(F.col("silhouette").desc(), F.col("_id").asc())
-    return rows.select(F.col("_id").alias(key), F.col("cluster").alias(segment), "silhouette",
-                       F.row_number().over(w).cast("int").alias("rank"))
+    ranked = rank_within_groups(rows.withColumn("_neg", -F.col("silhouette")), "cluster", ["_neg", "_id"])
+    return ranked.select(F.col("_id").alias(key), F.col("cluster").alias(segment), "silhouette", "rank")
 
 
 def silhouette_score(points: DataFrame, key: str, columns: Sequence[str], segment: str = "segment",
