@@ -49,7 +49,10 @@ def inline_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType
 
 
 def binary_file_scan(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
-    """List and load files as rows of (path, modificationTime, length, content)."""
+    """List and load files as rows of (path, modificationTime, length, content).
+
+    Spark's file listing leaves out zero-byte files.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

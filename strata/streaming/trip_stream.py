@@ -68,11 +68,20 @@ def merge_updates(store: FeatureStore, table: str):
 
 def run_pickup_stream(spark: SparkSession, store: FeatureStore, landing: str, checkpoint_dir: str,
                       lateness: str = "4 days", table: str = trip_plans.PICKUP_TABLE) -> None:
-    """Process everything in the landing folder (``availableNow``) and stop; rerun to continue."""
-    q = (pickup_stream_updates(spark, landing, lateness).writeStream.outputMode("update")
-         .foreachBatch(merge_updates(store, table)).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Process everything in the landing folder (``availableNow``) and stop; rerun to continue.
+
+    The watermark needs a TIMESTAMP column, so zone-less pick-up times are read as UTC
+    instants: the session time zone is UTC while the query runs and is restored after.
+    """
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        q = (pickup_stream_updates(spark, landing, lateness).writeStream.outputMode("update")
+             .foreachBatch(merge_updates(store, table)).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
 
 
 def trip_feature_stream_upsert(spark: SparkSession, data_dir: str, lateness: str = "4 days") -> DataFrame:
