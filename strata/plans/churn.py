@@ -118,7 +118,7 @@ def trial_history(spark: SparkSession, data_dir: str, time_limit: float = 60.0)
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests.
+# Expected results as SQL (DuckDB) used by the tests.
 
 ONE_HOT_ENCODE_SQL = """
 SELECT customerID,

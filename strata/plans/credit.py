@@ -178,7 +178,7 @@ def cluster_centres(df: DataFrame, cluster: str, columns: list[str]) -> DataFram
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests.
+# Expected results as SQL (DuckDB) used by the tests.
 
 CREDIT_TABLE_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, '{t}' AS data_type, CAST(COUNT(*) AS BIGINT) AS rows, "

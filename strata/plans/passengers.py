@@ -96,7 +96,7 @@ def random_feature(spark: SparkSession, data_dir: str, seed: int = 2024) -> Data
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests.
+# Expected results as SQL (DuckDB) used by the tests.
 
 PASSENGER_FEATURES_SQL = """
 WITH t AS (SELECT *, regexp_extract(Name, '(^|[^A-Za-z])([A-Za-z]+)\\.', 2) AS raw_title FROM passengers)

@@ -122,7 +122,7 @@ def household_theils_u(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected results as SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 ADJUSTED_LINES_SQL = """
 SELECT household_id, basket_id, week_no, day, transaction_time, store_id, product_id,

@@ -194,7 +194,7 @@ def trip_fare_score_banded(spark: SparkSession, data_dir: str, version: int | No
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests.
+# Expected results as SQL (DuckDB) used by the tests.
 
 PICKUP_WINDOW_FEATURES_SQL = """
 SELECT pickup_zip AS zip,

@@ -1,4 +1,4 @@
-"""Credit profiling and preparation against reference SQL; components and k-means by their laws."""
+"""Credit profiling and preparation against SQL stating the expected result; components and k-means by their laws."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, fn, sql):
+def test_matches_expected_sql(spark, folder, name, fn, sql):
     d = os.path.join(data_root(), folder)
     assert_same(fn(spark, d), sql, d)
 

@@ -1,4 +1,4 @@
-"""Retail jobs against their reference SQL, on a generated scale and on the odd-rows copy."""
+"""Retail jobs against SQL stating the expected result, on a generated scale and on the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, fn, sql):
+def test_matches_expected_sql(spark, folder, name, fn, sql):
     d = os.path.join(data_root(), folder)
     assert_same(fn(spark, d), sql, d)
 
