@@ -148,3 +148,14 @@ def test_describe_and_histogram_edge_columns(spark, values):
     h = profiling.histogram(df, ["v"]).collect()
     assert sum(r["count"] for r in h) == (len(present) if present and not any(
         isinstance(v, float) and math.isnan(v) for v in present) else sum(r["count"] for r in h))
+
+
+def test_labelling_silhouettes_equal_single_labelling(spark):
+    df, pts = blobs(spark)
+    points = clustering.prepare_points(df, "id", ["x", "y"])
+    leaves = spark.createDataFrame([(i, i % 10) for i in range(len(pts))], "_id bigint, leaf int")
+    cuts = {2: np.array([0, 0, 0, 0, 0, 1, 1, 1, 1, 1]), 3: np.array([0, 1, 2, 0, 1, 2, 0, 1, 2, 0])}
+    got = clustering.labelling_silhouettes(points, 2, leaves, cuts)
+    for k, m in cuts.items():
+        lab = np.array([m[i % 10] for i in range(len(pts))])
+        assert abs(got[k] - brute_silhouette(pts, lab).mean()) < 1e-9
