@@ -299,6 +299,7 @@ class FeatureStore:
             scored = scored.withColumn("_probability_array", vector_to_array("probability"))
         else:
             out += [F.col("prediction").cast("double").alias("prediction")]
+        out += [F.col(c) for c in (spec.get("output") or {}).get("extra", [])]
         return scored.select(*out)
 
 

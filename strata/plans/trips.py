@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from strata.functions.scalars import band_values, round_half_up
 from strata.operators import models, windows
 from strata.operators.encoding import hash_uniform
 from strata.operators.feature_store import FeatureStore
@@ -184,13 +183,29 @@ def trip_fare_score_batch(spark: SparkSession, data_dir: str, version: int | Non
     return store.score_batch(FARE_MODEL, base, version)
 
 
-FARE_BANDS = ([10.0, 20.0], ["$0 - $9.99", "$10 - $19.99", " > $20"])
+BANDED_MODEL = "taxi_fare_regressor_banded"
+# Post-processing packaged after the fare model: cents, half away from zero, and a band label.
+BAND_STEP = ("SELECT *, ROUND(prediction, 2) AS prediction_rounded, "
+             "CASE WHEN prediction < 10 THEN '$0 - $9.99' WHEN prediction < 20 THEN '$10 - $19.99' "
+             "ELSE ' > $20' END AS fare_band FROM __THIS__")
+
+
+def package_banded_model(store: FeatureStore, version: int | None = None) -> int:
+    """Save the fare model wrapped with the banding step, with the same lookups; returns its version."""
+    model, spec, _ = store.load_model(FARE_MODEL, version)
+    wrapped = models.with_steps(model, after=[BAND_STEP])
+    lookups = [FeatureLookup.from_json(x) for x in spec["lookups"]]
+    return store.log_model(wrapped, BANDED_MODEL, lookups, spec.get("label"), spec.get("exclude_columns", []),
+                           {"kind": "regression", "extra": ["prediction_rounded", "fare_band"]})
 
 
 def trip_fare_score_banded(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
-    scored = trip_fare_score_batch(spark, data_dir, version)
-    return scored.select("trip_id", "prediction", round_half_up(F.col("prediction"), 2).alias("prediction_rounded"),
-                         band_values(F.col("prediction"), *FARE_BANDS).alias("fare_band"))
+    """Score trips with the fare model packaged together with its rounding and banding step."""
+    store = _ensure_model(spark, data_dir)
+    banded = package_banded_model(store, version)
+    base = trips(spark, data_dir).drop("fare_amount", "received_at")
+    scored = store.score_batch(BANDED_MODEL, base, banded)
+    return scored.select("trip_id", "prediction", "prediction_rounded", "fare_band")
 
 
 # ---------------------------------------------------------------------------------------
