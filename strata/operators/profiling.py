@@ -144,19 +144,44 @@ def bin_index(v: Column, lo: float, hi: float, bins: int) -> Column:
     return F.least(F.floor((v - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """Equal-width bin counts per column; empty bins appear with count 0."""
+def auto_bins(df: DataFrame, columns: Sequence[str], rng: dict[str, tuple]) -> dict[str, int]:
+    """Bin count per column from the smaller of the Sturges and Freedman-Diaconis widths."""
+    row = df.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.75]).alias(f"q{i}")
+                   for i, c in enumerate(columns)]).first()
+    out = {}
+    for i, c in enumerate(columns):
+        lo, hi, n, _ = rng[c]
+        if lo is None or hi == lo:
+            out[c] = 1
+            continue
+        span = hi - lo
+        sturges = span / (math.log2(n) + 1.0)
+        q = row[f"q{i}"]
+        fd = 2.0 * (q[1] - q[0]) * n ** (-1.0 / 3.0) if q else 0.0
+        width = min(fd, sturges) if fd > 0 else sturges
+        out[c] = max(1, int(math.ceil(span / width)))
+    return out
+
+
+def histogram(df: DataFrame, columns: Sequence[str], bins: int | str = 10) -> DataFrame:
+    """Equal-width bin counts per column; empty bins appear with count 0.
+
+    ``bins`` is a count, or ``"auto"`` for the smaller of the Sturges and
+    Freedman-Diaconis widths per column.
+    """
     spark = df.sparkSession
     rng = _ranges(df, columns)
+    counts_per = auto_bins(df, columns, rng) if bins == "auto" else {c: int(bins) for c in columns}
     parts, grids = [], []
     for c in columns:
         lo, hi, n, _ = rng[c]
         if lo is None:
             continue
-        nb = 1 if hi == lo else bins
-        width = 0.0 if hi == lo else (hi - lo) / bins
+        bins_c = counts_per[c]
+        nb = 1 if hi == lo else bins_c
+        width = 0.0 if hi == lo else (hi - lo) / bins_c
         parts.append(df.where(F.col(c).isNotNull()).select(
-            F.lit(c).alias("column_name"), bin_index(F.col(c).cast("double"), lo, hi, bins).alias("bin")))
+            F.lit(c).alias("column_name"), bin_index(F.col(c).cast("double"), lo, hi, bins_c).alias("bin")))
         grids.append(spark.range(1, nb + 1).select(
             F.lit(c).alias("column_name"), F.col("id").cast("int").alias("bin"),
             (F.lit(lo) + (F.col("id") - 1) * F.lit(width)).alias("lo"),

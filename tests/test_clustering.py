@@ -159,3 +159,15 @@ def test_labelling_silhouettes_equal_single_labelling(spark):
     for k, m in cuts.items():
         lab = np.array([m[i % 10] for i in range(len(pts))])
         assert abs(got[k] - brute_silhouette(pts, lab).mean()) < 1e-9
+
+
+def test_histogram_auto_bins_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    v = np.concatenate([rng.normal(size=300), rng.exponential(5, size=50)])
+    df = spark.createDataFrame([(float(x),) for x in v], "v double")
+    h = profiling.histogram(df, ["v"], bins="auto").orderBy("bin").collect()
+    span = v.max() - v.min()
+    width = min(np.diff(np.histogram_bin_edges(v, bins=rule))[0] for rule in ("sturges", "fd"))
+    narrowest = max(len(np.histogram_bin_edges(v, bins=rule)) - 1 for rule in ("sturges", "fd"))
+    assert len(h) == narrowest == int(np.ceil(span / width - 1e-9))
+    assert sum(r["count"] for r in h) == len(v)
