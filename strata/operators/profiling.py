@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from strata.operators.segments import rank_within_groups
 from strata.session import ship_package
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -101,11 +102,11 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, share and rank of every non-NULL value of each column, most frequent first."""
     counts = (unpivot_as_text(df, columns).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("count")))
-    per_col = Window.partitionBy("column_name")
-    ranked = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.select("column_name", "value", "count",
-                         (F.col("count") / F.sum("count").over(per_col)).alias("share"),
-                         F.row_number().over(ranked).cast("int").alias("rank"))
+    totals = counts.groupBy("column_name").agg(F.sum("count").alias("_total"))
+    # Columns are few and their distinct values may be many: rank with range partitioning.
+    ranked = rank_within_groups(counts.withColumn("_neg", -F.col("count")), "column_name", ["_neg", "value"])
+    return ranked.join(F.broadcast(totals), "column_name").select(
+        "column_name", "value", "count", (F.col("count") / F.col("_total")).alias("share"), "rank")
 
 
 def cardinality(df: DataFrame) -> DataFrame:
