@@ -49,17 +49,23 @@ def labelled_with_category(labelled: DataFrame, demographics: DataFrame, key: st
     return labelled.join(d, labelled[key] == d["_dk"], "inner").select(segment, "category")
 
 
-def rank_within_groups(df: DataFrame, group: str, order: Sequence[str], out: str = "rank") -> DataFrame:
+def rank_within_groups(df: DataFrame, group: str, order: Sequence[str], out: str = "rank",
+                       small_limit: int = 200_000) -> DataFrame:
     """1-based row number within each group by ``order`` (ascending, unique within a group).
 
-    Rows are range-partitioned on (group, order), so one large group is spread over many
-    tasks; the rows per (partition, group) are counted (a number per pair, which is small
-    when groups are few, as segments are), turned into offsets, and added to a row number
-    inside each partition.
+    When there are at most ``small_limit`` rows (counted first) a window per group is
+    used. Above that, rows are range-partitioned on (group, order), so one large group is
+    spread over many tasks; the rows per (partition, group) are counted (a number per
+    pair, which is small when groups are few, as segments are), turned into offsets, and
+    added to a row number inside each partition.
     """
     spark = df.sparkSession
+    base = checkpoint(df)
+    if base.count() <= small_limit:
+        w = Window.partitionBy(group).orderBy(*order)
+        return base.withColumn(out, F.row_number().over(w).cast("int"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    tagged = checkpoint(df.repartitionByRange(parts, group, *order).withColumn("_pid", F.spark_partition_id()))
+    tagged = checkpoint(base.repartitionByRange(parts, group, *order).withColumn("_pid", F.spark_partition_id()))
     counts = sorted((r["_pid"], r[group], r["n"]) for r in
                     tagged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("n")).collect())
     seen: dict = {}

@@ -171,3 +171,14 @@ def test_histogram_auto_bins_match_numpy(spark):
     narrowest = max(len(np.histogram_bin_edges(v, bins=rule)) - 1 for rule in ("sturges", "fd"))
     assert len(h) == narrowest == int(np.ceil(span / width - 1e-9))
     assert sum(r["count"] for r in h) == len(v)
+
+
+def test_rank_within_groups_both_paths_agree(spark):
+    from strata.operators.segments import rank_within_groups
+
+    rows = [(g, float((i * 37) % 101), i) for g in (0, 1) for i in range(300)] + [(2, 1.0, 7)]
+    df = spark.createDataFrame(rows, "g int, v double, k int")
+    small = {(r.g, r.k): r.rank for r in rank_within_groups(df, "g", ["v", "k"]).collect()}
+    large = {(r.g, r.k): r.rank for r in rank_within_groups(df, "g", ["v", "k"], small_limit=0).collect()}
+    assert small == large and small[(2, 7)] == 1
+    assert sorted(v for (g, _), v in small.items() if g == 0) == list(range(1, 301))
