@@ -182,3 +182,12 @@ def test_rank_within_groups_both_paths_agree(spark):
     large = {(r.g, r.k): r.rank for r in rank_within_groups(df, "g", ["v", "k"], small_limit=0).collect()}
     assert small == large and small[(2, 7)] == 1
     assert sorted(v for (g, _), v in small.items() if g == 0) == list(range(1, 301))
+
+
+def test_running_total_both_paths_agree(spark):
+    from strata.operators.models import running_total_below
+
+    df = spark.createDataFrame([(float(i), i % 3) for i in range(500)], "s double, neg int")
+    small = {r.s: r.below for r in running_total_below(df, "s", "neg", "below").collect()}
+    large = {r.s: r.below for r in running_total_below(df, "s", "neg", "below", small_limit=0).collect()}
+    assert small == large and small[0.0] == 0 and small[3.0] == 0 + 1 + 2
