@@ -11,13 +11,14 @@ import hashlib
 import os
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 _UNITS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -34,12 +35,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class _Known(dict):
     """Ids by word; forgets all when full, which frequent words soon make up for."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, marks: dict[str, bytes]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.marks = encode, marks
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        if word[-1:] in self.marks and word[-2:-1].isalpha():  # a mark after a letter is a token of its own
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        else:
+            ids = self.encode(word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
@@ -54,10 +58,13 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(content)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.special = {t.content[0] for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.drops_space = self._whole(" a") == self._whole("a")
-        self.alone = _Known(self._word)
-        self.spaced = _Known(lambda word: self._word(word if word[0] == "\n" else " " + word))
+        self.space = "" if self.drops_space else self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        marks = {mark: self._whole(mark) for mark in ",."}
+        self.alone = _Known(self._word, marks)
+        self.spaced = _Known(lambda word: self._word(word if word[0] == "\n" else " " + word), marks)
 
     @classmethod
     def of(cls, content: str) -> Encoder:
@@ -73,7 +80,11 @@ class Encoder:
     def _word(self, word: str) -> bytes:
         t = self.tokenizer
         text = t.normalizer.normalize_str(word) if t.normalizer else word
-        return np.array([x.id for piece, _ in t.pre_tokenizer.pre_tokenize_str(text) for x in t.model.tokenize(piece)], dtype=self.dtype).tobytes()
+        if text.isascii() and text.lstrip(" ").isalpha():  # a single piece
+            pieces = [text.replace(" ", self.space)]
+        else:
+            pieces = [piece for piece, _ in t.pre_tokenizer.pre_tokenize_str(text)]
+        return array(self.code, [x.id for piece in pieces for x in t.model.tokenize(piece)]).tobytes()
 
     def __call__(self, text: str) -> bytes:
         if any(c in text for c in self.special) or any(c in text for c in _SEPARATORS):
