@@ -47,6 +47,11 @@ def text_bytes(docs: DataFrame, *keep: str, text: str = "text") -> DataFrame:
     return docs.select(*keep, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_text"))
 
 
+def small_side(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Materialised narrow rows for a join: broadcast if there are at most ``most``, else left to the planner."""
+    return F.broadcast(ids) if ids.limit(most + 1).count() <= most else ids
+
+
 @dataclass
 class Block:
     """Consecutive rows of a record batch with the bytes of their texts."""

@@ -10,7 +10,7 @@ Documents with such a word in common are candidates.
 Equal sets are one class from the start. Of the others, only enough pairs are compared to know the
 connected groups. Within each group of candidates, a second sketch with a bit flipped by each shingle
 rules out pairs whose Hamming distance is above the allowed difference; the nearest remaining pairs
-that would join two components are verified on their full sets. This repeats until no pair across
+that would join two components are verified on their full sets. This repeats with more pairs until no pair across
 components is left that hasn't been compared, so no link that matters is missed.
 
 Odd input: null and word-free texts have an empty set and stay alone; shorter texts than a shingle are one
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.blocks import NON_SPACE, blocks, documents, mix, text_bytes, words
+from strata.llm.blocks import NON_SPACE, blocks, documents, mix, small_side, text_bytes, words
 from strata.llm.components import connected_components
 from strata.session import checkpoint
 
@@ -173,28 +173,27 @@ def candidate_groups(docs: DataFrame, shards: int, text: str = "text") -> DataFr
     return blobs.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(gather, "members array<bigint>").distinct()
 
 
-def verify(docs: DataFrame, sets: DataFrame, pairs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def load_sets(docs: DataFrame, sets: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``set_id`` and the sorted ``shingles`` of the listed sets, made again from one text of each."""
+
+    def load(batches):
+        for block in blocks(batches):
+            yield pa.RecordBatch.from_arrays([block.rows.column("set_id"), pa.array([x.tobytes() for x in shingle_sets(block)], pa.binary())], ["set_id", "shingles"])
+
+    wanted = checkpoint(sets.select(F.col("doc_id").alias("_doc"), "set_id"))
+    rows = text_bytes(docs.join(small_side(wanted), docs[doc_id] == F.col("_doc")), "set_id", text=text)
+    return rows.mapInArrow(load, "set_id bigint, shingles binary").dropDuplicates(["set_id"])
+
+
+def verify(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``: set ids) whose sets are similar.
 
-    The sets are made again from the texts that pairs name. Each second member travels to its first one,
-    which is copied to ``SPREAD`` places so that a member of many pairs isn't one task's work.
+    Each second member travels to its first one, which is copied to ``SPREAD`` places so that a member of
+    many pairs isn't one task's work.
     """
-    spot = F.pmod("b", F.lit(SPREAD)).cast("int")
-    roles = pairs.select(F.col("b").alias("set_id"), F.struct("a", spot.alias("spot"), F.lit(1).alias("role")).alias("to"))
-    roles = roles.unionByName(pairs.select(F.col("a").alias("set_id"), F.struct("a", spot.alias("spot"), F.lit(0).alias("role")).alias("to")).distinct())
-    wanted = sets.join(roles.groupBy("set_id").agg(F.collect_list("to").alias("to")), "set_id").select(F.col("doc_id").alias("_doc"), "set_id", "to")
-    rows = text_bytes(docs.join(wanted, docs[doc_id] == F.col("_doc")).dropDuplicates(["set_id"]), "set_id", "to", text=text)
-
-    def send(batches):
-        for block in blocks(batches):
-            out = []
-            for own, to, values in zip(block.rows.column("set_id").to_pylist(), block.rows.column("to").to_pylist(), shingle_sets(block), strict=True):
-                data = values.tobytes()
-                out += [{**t, "b": own, "shingles": data} for t in to]
-                if len(out) * len(data) > 1 << 24:
-                    yield pa.RecordBatch.from_pylist(out, schema=schema)
-                    out = []
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
+    placed = pairs.withColumn("spot", F.pmod("b", F.lit(SPREAD)).cast("int"))
+    seconds = placed.join(shingles, placed.b == shingles.set_id).select("a", "spot", F.lit(1).alias("role"), "b", "shingles")
+    firsts = placed.select("a", "spot").distinct().join(shingles, F.col("a") == shingles.set_id).select("a", "spot", F.lit(0).alias("role"), F.col("a").alias("b"), "shingles")
 
     def compare(batches):
         first = None
@@ -212,40 +211,60 @@ def verify(docs: DataFrame, sets: DataFrame, pairs: DataFrame, doc_id: str = "do
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
 
-    schema = pa.schema([("a", pa.int64()), ("spot", pa.int32()), ("role", pa.int32()), ("b", pa.int64()), ("shingles", pa.binary())])
-    sent = rows.mapInArrow(send, "a bigint, spot int, role int, b bigint, shingles binary")
-    return sent.repartition("a", "spot").sortWithinPartitions("a", "spot", "role").mapInArrow(compare, "a bigint, b bigint")
-
-
-def _walk(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], components: np.ndarray, failed: list[list[int]]) -> list[tuple[int, int]]:
-    """Pairs that would join a group's components, nearest first, each group of pairs without a circle.
-
-    Sketches of different lengths are folded to the shortest one, which keeps the bound.
-    """
-    words_used = min(map(len, sketches)) // 8
-    bits = np.array([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, words_used), axis=0) for x in sketches])
-    left = np.ones(len(ids), dtype=bool)
-    best, parent = np.full(len(ids), np.inf), np.zeros(len(ids), dtype=np.int64)
-    pairs = []
-    for _ in range(len(ids)):
-        v = int(np.where(left, best, np.inf).argmin())
-        if not left[v]:
-            v = int(left.argmax())
-        if -np.inf < best[v] <= 0:
-            pairs.append(tuple(sorted((int(ids[parent[v]]), int(ids[v])))))
-        left[v] = False
-        score = np.bitwise_count(bits ^ bits[v]).sum(axis=1, dtype=np.int64) - (sizes + sizes[v]) / 7
-        score[4 * np.minimum(sizes, sizes[v]) < 3 * np.maximum(sizes, sizes[v])] = np.inf
-        if failed[v]:
-            score[np.isin(ids, failed[v])] = np.inf
-        score[components == components[v]] = -np.inf
-        score[score > 0] = np.inf
-        nearer = score < best
-        best[nearer], parent[nearer] = score[nearer], v
-    return pairs
-
-
-def propose(members: DataFrame, sets: DataFrame, components: DataFrame | None, failed: DataFrame | None) -> DataFrame:
+    sent = firsts.unionByName(seconds).repartition("a", "spot").sortWithinPartitions("a", "spot", "role")
+    return sent.mapInArrow(compare, "a bigint, b bigint")
+
+
+class Group:
+    """Candidates of one group with their sketches, folded to the shortest one's length, which keeps the bound."""
+
+    def __init__(self, rows: list[dict]):
+        self.ids, self.sizes, self.components = (np.array([r[k] for r in rows]) for k in ("set_id", "n_shingles", "component"))
+        self.failed = [r["failed"] or [] for r in rows]
+        width = min(len(r["sketch"]) for r in rows) // 8
+        self.bits = np.array([np.bitwise_xor.reduce(np.frombuffer(r["sketch"], np.uint64).reshape(-1, width), axis=0) for r in rows])
+
+    def excess(self, v: int) -> np.ndarray:
+        """Hamming distance less the allowed difference; infinite for pairs that needn't be compared."""
+        smaller, larger = np.minimum(self.sizes, self.sizes[v]), np.maximum(self.sizes, self.sizes[v])
+        score = np.bitwise_count(self.bits ^ self.bits[v]).sum(axis=1, dtype=np.int64) - (smaller + larger) / 7
+        out = (score > 0) | (4 * smaller < 3 * larger)
+        if self.failed[v]:
+            out |= np.isin(self.ids, self.failed[v])
+        score[out] = np.inf
+        return score
+
+    def pair(self, v: int, w: int) -> tuple[int, int]:
+        return tuple(sorted((int(self.ids[v]), int(self.ids[w]))))
+
+    def tree(self) -> set[tuple[int, int]]:
+        """Nearest pairs that join everything which can be joined, without circles."""
+        left = np.ones(len(self.ids), dtype=bool)
+        best, parent = np.full(len(left), np.inf), np.zeros(len(left), dtype=np.int64)
+        pairs = set()
+        for _ in left:
+            v = int(np.where(left, best, np.inf).argmin())
+            v = v if left[v] else int(left.argmax())
+            if best[v] < np.inf:
+                pairs.add(self.pair(parent[v], v))
+            left[v] = False
+            score = self.excess(v)
+            nearer = score < best
+            best[nearer], parent[nearer] = score[nearer], v
+        return pairs
+
+    def across(self, reach: int) -> set[tuple[int, int]]:
+        """For each member outside the main component, its ``reach`` nearest ones in other components."""
+        names, counts = np.unique(self.components, return_counts=True)
+        pairs = set()
+        for v in np.flatnonzero(self.components != names[counts.argmax()]).tolist():
+            score = self.excess(v)
+            score[self.components == self.components[v]] = np.inf
+            pairs.update(self.pair(v, w) for w in np.argsort(score)[:reach].tolist() if score[w] < np.inf)
+        return pairs
+
+
+def propose(members: DataFrame, sets: DataFrame, components: DataFrame | None = None, failed: DataFrame | None = None, reach: int = 0) -> DataFrame:
     """Pairs to verify next: within a group, across components, with sketches no further apart than allowed."""
     known = sets.select("set_id", "n_shingles", "sketch")
     known = known.withColumn("component", F.col("set_id")) if components is None else known.join(
@@ -260,11 +279,10 @@ def propose(members: DataFrame, sets: DataFrame, components: DataFrame | None, f
     def walk(batches):
         for batch in batches:
             pairs = set()
-            for group in batch.column("rows").to_pylist():
-                sizes, components = (np.array([r[k] for r in group]) for k in ("n_shingles", "component"))
-                if (components != components[0]).any():
-                    ids = np.array([r["set_id"] for r in group])
-                    pairs.update(_walk(ids, sizes, [r["sketch"] for r in group], components, [r["failed"] or [] for r in group]))
+            for rows in batch.column("rows").to_pylist():
+                if len({r["component"] for r in rows}) > 1:
+                    group = Group(rows)
+                    pairs |= group.across(reach) if reach else group.tree()
             if pairs:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs, strict=True)], ["a", "b"])
 
@@ -282,15 +300,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     groups = candidate_groups(docs, int(total // SHARD_KEYS) + 8, text)
     members = checkpoint(groups.select(F.xxhash64("members").alias("g"), F.explode("members").alias("set_id")))
     links = failed = components = None
-    while True:
-        pairs = checkpoint(propose(members, sets, components, failed))
-        if pairs.isEmpty():
-            break
-        good = checkpoint(verify(docs, sets, pairs, doc_id, text))
-        bad = pairs.join(good, ["a", "b"], "left_anti")
+    pairs = checkpoint(propose(members, sets))
+    # Whatever isn't in a first pair has no candidate near enough and stays alone.
+    live = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
+    members = checkpoint(members.join(live, "set_id").select("g", "set_id"))
+    shingles = checkpoint(load_sets(docs, sets.join(live, "set_id"), doc_id, text))
+    reach = 4
+    while not pairs.isEmpty():
+        good = checkpoint(verify(shingles, pairs))
+        bad = checkpoint(pairs.join(good, ["a", "b"], "left_anti"))
         links = good if links is None else links.unionByName(good)
         failed = bad if failed is None else failed.unionByName(bad)
         components = connected_components(links)
+        pairs = checkpoint(propose(members, sets, components, failed, reach))
+        reach *= 8
     if components is None:
         named = sets.select("set_id", F.col("doc_id").alias("component_id"))
     else:
