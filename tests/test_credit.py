@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from compare import assert_same, duckdb_rows
-from conftest import data_root
+from datafolder import data_root
 from strata.plans import credit
 
 CASES = [

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duckdb_rows
-from conftest import data_root
+from datafolder import data_root
 from strata.operators import models
 from strata.plans import churn, households, passengers, scans, wine
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same, duckdb_rows
-from conftest import data_root
+from datafolder import data_root
 from strata.plans import retail
 
 CASES = [

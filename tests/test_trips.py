@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from compare import assert_same, duckdb_rows
-from conftest import data_root
+from datafolder import data_root
 from strata.operators.joins import point_in_time_lookup
 from strata.plans import trips
 from strata.streaming import trip_stream
