@@ -2,7 +2,7 @@
 
 Two equal strings of ``LENGTH`` bytes have the same smallest ``GRAM``-byte hash at the same place. Only
 strings whose smallest hash occurs more than once are compared, by 64-bit hashes of the whole strings,
-which are dealt to shards by hash. Memory follows the size of a shard or of one text.
+which are dealt to shards by hash. Of equal texts only the first is searched. Memory follows the size of a shard or of one text.
 
 Odd input: null and empty texts have no bytes and nothing to remove; repeated document ids aren't supported.
 """
@@ -110,15 +110,26 @@ def repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     return sent.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(gather, "doc bigint, starts binary")
 
 
+def whole_copies(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Documents whose whole text occurs again; ``later`` is false for the first of them, which stands for all."""
+    named = checkpoint(docs.where(F.octet_length(text) >= LENGTH).select(F.col(doc_id).cast("long").alias("_doc"), F.unhex(F.sha1(F.col(text).cast("binary"))).alias("name")))
+    groups = named.groupBy("name").agg(F.min("_doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return checkpoint(named.join(groups, "name").select("_doc", (F.col("_doc") != F.col("first")).alias("later")))
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its bytes, the removed ones and their runs, and the ``kept`` bytes."""
-    starts = repeated_strings(docs, doc_id, text).groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("starts").alias("starts"))
+    own = docs[doc_id] == F.col("_doc")
+    copies = whole_copies(docs, doc_id, text)
+    once = docs.join(small_side(copies.where("later")), own, "left_anti")
+    starts = repeated_strings(once, doc_id, text).groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("starts").alias("starts"))
 
     def cut(batches):
         for block in blocks(batches):
             out = []
-            for data, lists in zip(block.texts(), block.rows.column("starts").to_pylist(), strict=True):
+            for data, lists, copied in zip(block.texts(), block.rows.column("starts").to_pylist(), block.rows.column("later").to_pylist(), strict=True):
                 change = np.zeros(len(data) + 1, dtype=np.int32)
+                change[0] = copied is not None
                 for x in lists or ():
                     at = np.frombuffer(x, np.int32)
                     np.add.at(change, at, 1)
@@ -129,7 +140,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             yield pa.RecordBatch.from_arrays([block.rows.column(doc_id), *(pa.array(x) for x in zip(*out, strict=True))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    rows = text_bytes(docs.join(starts, docs[doc_id] == F.col("_doc"), "left"), doc_id, "starts", text=text)
+    known = docs.join(starts, own, "left").drop("_doc").join(small_side(copies), own, "left")
+    rows = text_bytes(known, doc_id, "starts", "later", text=text)
     return rows.mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
