@@ -70,7 +70,7 @@ def warm_start(rows: int, columns: int, minority_share: float) -> dict[str, dict
     return {"gbt": {"maxIter": rounds, "maxDepth": depth, "stepSize": 0.1}}
 
 
-def search_churn(spark: SparkSession, data_dir: str, time_budget: float = 60.0, max_trials: int | None = 8,
+def search_churn(spark: SparkSession, data_dir: str, time_budget: float = 60.0, max_trials: int | None = None,
                  warm: bool = False, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Search learners on 80% of customers, validate on a hash hold-out of those, predict the 20% test."""
     prepared = churn_prepare(customers(spark, data_dir)).where(F.col(LABEL).isNotNull())
@@ -80,7 +80,7 @@ def search_churn(spark: SparkSession, data_dir: str, time_budget: float = 60.0,
     features = [c for c in prepared.columns if c not in (KEY, LABEL)]
     train_all = data.where(~F.col("_test"))
     fit, valid = train_all.where(~F.col("_valid")), train_all.where(F.col("_valid"))
-    start, learners = None, ("tree", "logistic", "gbt", "rf")
+    start, learners = None, ("tree", "gbt", "rf")
     if warm:
         stats = train_all.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("p")).first()
         start = warm_start(stats.n, len(features), min(stats.p, 1 - stats.p))
