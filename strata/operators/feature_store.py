@@ -2,26 +2,29 @@
 
 Layout under the store root::
 
-    <root>/feature_tables/<name>/data      Parquet rows (time-series tables partitioned by _part_date)
-    <root>/feature_tables/<name>/_meta     one JSON row: keys, description, schema
+    <root>/feature_tables/<name>/data/<id>  Parquet rows of one version (time-series tables partitioned by _part_date)
+    <root>/feature_tables/<name>/meta/<id>  one JSON row for each version: its path, keys, description, schema
     <root>/models/<name>/v<version>/model  saved PipelineModel
     <root>/models/<name>/_registry         JSON rows: version, feature lookups, label, columns
 
 Merges are a full outer join of the stored rows with the source on the keys, with a
 marker for source rows: on a match the source wins (even with NULL), columns the source
 lacks keep their values and new columns are NULL on untouched rows. For time-series
-tables only the date partitions the source touches are read and rewritten (dynamic
-partition overwrite), so a refresh costs in proportion to its range, not the table.
-The merged rows are checkpointed before the write because a job cannot overwrite the
-files it reads. Every table and model file is written by Spark, so the store works on
+tables only the dates the source touches are joined; the other rows are copied.
+
+Every write makes a new version and then one small row that names it, so frames read
+earlier stay valid and jobs that share a store don't see half-written tables. The last of
+several writers at once wins. Old versions stay until their folders are deleted. Every table and model file is written by Spark, so the store works on
 any shared file system the cluster can reach.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +36,7 @@ from strata.session import checkpoint, store_root
 from strata.sources import tables
 
 PART_COL = "_part_date"
+META_SCHEMA = "version long, path string, primary_keys string, timestamp_keys string, description string, schema string"
 
 
 def _split(text: str | None) -> list[str]:
@@ -74,10 +78,11 @@ class FeatureStore:
         return f"{self.root}/feature_tables/{name}"
 
     def _write_meta(self, t: FeatureTable) -> None:
-        row = [(t.name, ",".join(t.primary_keys), ",".join(t.timestamp_keys), t.description, t.schema.json())]
-        meta = self.spark.createDataFrame(
-            row, "table_name string, primary_keys string, timestamp_keys string, description string, schema string")
-        meta.coalesce(1).write.mode("overwrite").json(f"{self._table_dir(t.name)}/_meta")
+        """Make ``t`` the current version: readers take the newest of these rows, each in a folder of its own."""
+        version = time.time_ns()
+        row = [(version, t.path, ",".join(t.primary_keys), ",".join(t.timestamp_keys), t.description, t.schema.json())]
+        meta = self.spark.createDataFrame(row, META_SCHEMA)
+        meta.coalesce(1).write.json(f"{self._table_dir(t.name)}/meta/{version}-{uuid.uuid4().hex}")
         tables.create_database(self.spark, self.database)
         schema = StructType(list(t.schema.fields)).add(PART_COL, "date") if t.partitioned else t.schema
         tables.register_table(self.spark, f"{self.database}.{t.name}", t.path, "parquet",
@@ -86,24 +91,25 @@ class FeatureStore:
                               schema=schema, partition_by=[PART_COL] if t.partitioned else None)
 
     def get_table(self, name: str) -> FeatureTable:
-        r = self.spark.read.json(f"{self._table_dir(name)}/_meta").first()
+        r = self.spark.read.schema(META_SCHEMA).json(f"{self._table_dir(name)}/meta/*").orderBy(F.desc("version")).first()
         if r is None:
             raise KeyError(f"no feature table {name}")
         return FeatureTable(name, _split(r.primary_keys), _split(r.timestamp_keys), r.description or "",
-                            StructType.fromJson(json.loads(r.schema)), f"{self._table_dir(name)}/data")
+                            StructType.fromJson(json.loads(r.schema)), r.path)
 
     def read_table(self, name: str) -> DataFrame:
         t = self.get_table(name)
         return self._read(t)
 
-    def _read(self, t: FeatureTable, dates: list | None = None) -> DataFrame:
+    def _read(self, t: FeatureTable, dates: list | None = None, others: bool = False) -> DataFrame:
         schema = t.schema
         if t.partitioned:
             schema = StructType(list(schema.fields)).add(PART_COL, "date")
         df = self.spark.read.schema(schema).parquet(t.path)
         if t.partitioned:
             if dates is not None:
-                df = df.where(F.col(PART_COL).isin(dates))
+                among = F.coalesce(F.col(PART_COL).isin(dates), F.lit(False))
+                df = df.where(~among if others else among)
             df = df.drop(PART_COL)
         return df.select(*[f.name for f in t.schema.fields])
 
@@ -123,14 +129,16 @@ class FeatureStore:
     def _partition_col(self, t: FeatureTable):
         return F.to_date(F.col(t.timestamp_keys[0])).alias(PART_COL)
 
-    def _write(self, t: FeatureTable, df: DataFrame, dynamic: bool) -> None:
+    def _write(self, t: FeatureTable, df: DataFrame) -> FeatureTable:
+        """Write a new version of the table; files of earlier versions stay valid for frames that read them."""
+        t = replace(t, path=f"{self._table_dir(t.name)}/data/{uuid.uuid4().hex}")
         cols = [f.name for f in t.schema.fields]
         if t.partitioned:
-            out = df.select(*cols, self._partition_col(t))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-             .partitionBy(PART_COL).parquet(t.path))
+            df.select(*cols, self._partition_col(t)).repartition(PART_COL, t.primary_keys[0]).write.partitionBy(PART_COL).parquet(t.path)
         else:
-            df.select(*cols).write.mode("overwrite").parquet(t.path)
+            df.select(*cols).write.parquet(t.path)
+        self._write_meta(t)
+        return t
 
     def create_table(self, name: str, primary_keys: Sequence[str], df: DataFrame | None = None,
                      schema: StructType | None = None, timestamp_keys: Sequence[str] = (),
@@ -143,13 +151,10 @@ class FeatureStore:
         missing = [k for k in [*primary_keys, *timestamp_keys] if k not in names]
         if missing:
             raise ValueError(f"key columns missing from the schema: {missing}")
-        t = FeatureTable(name, list(primary_keys), list(timestamp_keys), description, schema,
-                         f"{self._table_dir(name)}/data")
+        t = FeatureTable(name, list(primary_keys), list(timestamp_keys), description, schema, "")
         rows = df if df is not None else self.spark.createDataFrame([], schema)
         self.check_keys(rows, t.all_keys)
-        self._write(t, rows, dynamic=False)
-        self._write_meta(t)
-        return t
+        return self._write(t, rows)
 
     def write_table(self, name: str, df: DataFrame, mode: str = "merge") -> FeatureTable:
         """Merge (upsert by key) or overwrite; a merge with new columns adds them to the table."""
@@ -168,9 +173,7 @@ class FeatureStore:
         aligned = df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns
                               else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
         t = FeatureTable(t.name, t.primary_keys, t.timestamp_keys, t.description, schema, t.path)
-        self._write(t, aligned, dynamic=False)
-        self._write_meta(t)
-        return t
+        return self._write(t, aligned)
 
     def _merge(self, t: FeatureTable, src: DataFrame) -> FeatureTable:
         keys = t.all_keys
@@ -180,6 +183,7 @@ class FeatureStore:
         if t.partitioned:
             dates = [r[0] for r in src.select(F.to_date(F.col(t.timestamp_keys[0]))).distinct().collect()]
         stored = self._read(t, dates).withColumn("_old", F.lit(True))
+        others = None if dates is None else self._read(t, dates, others=True)
         source = src.withColumn("_new", F.lit(True))
         j = stored.alias("s").join(source.alias("n"), keys, "full")
         cols = []
@@ -193,11 +197,11 @@ class FeatureStore:
                 cols.append(F.col(f"n.{f.name}").cast(f.dataType).alias(f.name))
             else:
                 cols.append(F.col(f"s.{f.name}").cast(f.dataType).alias(f.name))
-        merged = checkpoint(j.select(*cols))
+        merged = j.select(*cols)
         t = FeatureTable(t.name, t.primary_keys, t.timestamp_keys, t.description, schema, t.path)
-        self._write(t, merged, dynamic=True)
-        self._write_meta(t)
-        return t
+        if others is not None:
+            merged = merged.unionByName(others, allowMissingColumns=True)
+        return self._write(t, merged)
 
     def table_info(self, name: str) -> DataFrame:
         """One row: name, primary keys, timestamp keys, description and current row count."""

@@ -6,11 +6,13 @@ can be read as a list of steps. Paths and table names are always arguments.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_CATALOG = threading.Lock()
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
     """Read CSV with a declared schema; columns bind by position and header names are ignored."""
@@ -79,8 +81,6 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     With ``schema`` the columns are declared, so an empty folder can be registered too;
     ``partition_by`` columns must be part of ``schema`` and their folders are recovered.
     """
-    if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = ""
     if schema is not None:
         cols = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
@@ -89,10 +89,13 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     if properties:
         body = ", ".join(f"'{k}' = '{_sql_text(v)}'" for k, v in properties.items())
         props = f" TBLPROPERTIES ({body})"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{parts} LOCATION '{path}'{props}")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {name}")
+    with _CATALOG:  # jobs of one session may register the same table at once
+        if replace:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{parts} LOCATION '{path}'{props}")
+        if partition_by:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.sql(f"REFRESH TABLE {name}")
 
 
 def save_table(spark: SparkSession, df: DataFrame, name: str, path: str, fmt: str = "parquet",

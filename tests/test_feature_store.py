@@ -63,3 +63,16 @@ def test_update_matched_never_inserts(spark, tmp_path):
     out = update_matched(spark, "fs_upd.assign", path, spark.createDataFrame([(2, 5), (9, 6)], "k bigint, b int"),
                          "k", "b")
     assert rows(out) == [(1, 10, None), (2, 20, 5)]
+
+
+def test_frames_survive_later_writes_and_jobs_share_a_table(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    store = FeatureStore(spark, str(tmp_path), "shared_versions")
+    store.create_table("t", ["k"], spark.createDataFrame([(1, 1.0)], "k long, x double"))
+    before = store.read_table("t")
+    rewrite = lambda i: store.create_table("t", ["k"], spark.createDataFrame([(1, float(i))], "k long, x double"))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(rewrite, range(2, 8)))
+        assert all(n == 1 for n in pool.map(lambda _: store.read_table("t").count(), range(4)))
+    assert before.first().x == 1.0 and store.read_table("t").first().x >= 2.0
