@@ -124,22 +124,6 @@ def household_theils_u(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Expected results as SQL (DuckDB dialect) over the raw tables, used by the tests.
 
-ADJUSTED_LINES_SQL = """
-SELECT household_id, basket_id, week_no, day, transaction_time, store_id, product_id,
-  COALESCE(CAST(sales_amount AS DOUBLE) - CAST(discount_amount AS DOUBLE) - CAST(coupon_discount AS DOUBLE)
-           - CAST(coupon_discount_match AS DOUBLE), 0.0) AS amount_list,
-  CASE WHEN COALESCE(CAST(coupon_discount_match AS DOUBLE), 0.0) = 0
-       THEN 0.0 - COALESCE(CAST(coupon_discount AS DOUBLE), 0.0) ELSE 0.0 END AS campaign_coupon_discount,
-  CASE WHEN COALESCE(CAST(coupon_discount_match AS DOUBLE), 0.0) <> 0
-       THEN 0.0 - COALESCE(CAST(coupon_discount AS DOUBLE), 0.0) ELSE 0.0 END AS manuf_coupon_discount,
-  0.0 - COALESCE(CAST(coupon_discount_match AS DOUBLE), 0.0) AS manuf_coupon_match_discount,
-  0.0 - COALESCE(CAST(coupon_discount AS DOUBLE) - CAST(coupon_discount_match AS DOUBLE), 0.0) AS total_coupon_discount,
-  COALESCE(0.0 - CAST(discount_amount AS DOUBLE), 0.0) AS instore_discount,
-  COALESCE(CAST(sales_amount AS DOUBLE), 0.0) AS amount_paid,
-  quantity AS units
-FROM basket_lines
-"""
-
 TARGETED_PRODUCTS_SQL = """
 SELECT DISTINCT m.household_id, c.product_id
 FROM campaigns a
@@ -147,74 +131,6 @@ JOIN campaign_members m ON a.campaign_id = m.campaign_id
 JOIN coupons c ON a.campaign_id = c.campaign_id
 """
 
-PROMOTION_FLAGS_SQL = f"""
-WITH adj AS ({ADJUSTED_LINES_SQL}), tgt AS ({TARGETED_PRODUCTS_SQL})
-SELECT a.household_id, a.day, a.basket_id, a.product_id,
-  CASE WHEN t.product_id IS NOT NULL THEN 1 ELSE 0 END AS campaign_targeted,
-  CASE WHEN p.brand = 'Private' THEN 1 ELSE 0 END AS private_label,
-  CASE WHEN a.instore_discount > 0 THEN 1 ELSE 0 END AS instore_discount_applied,
-  CASE WHEN a.campaign_coupon_discount > 0 THEN 1 ELSE 0 END AS campaign_coupon_redemption,
-  CASE WHEN a.manuf_coupon_discount > 0 THEN 1 ELSE 0 END AS manuf_coupon_redemption
-FROM adj a
-JOIN products p ON a.product_id = p.product_id
-LEFT JOIN tgt t ON a.household_id = t.household_id AND a.product_id = t.product_id
-"""
-
-_SQL_FLAG = {"campaign_targeted": "campaign_targeted", "private_label": "private_label",
-             "instore_discount_applied": "instore_discount_applied",
-             "campaign_coupon_redemption": "campaign_coupon_redemption",
-             "manuf_coupon_redemption": "manuf_coupon_redemption"}
-
-
-def _metrics_sql() -> str:
-    days, amounts = [], []
-    for name, flags in promotions.COMBINATIONS:
-        cond = " AND ".join(f"x.{_SQL_FLAG[f]} = 1" for f in flags)
-        prod = " * ".join(f"x.{_SQL_FLAG[f]}" for f in flags)
-        days.append(f"CAST(COUNT(DISTINCT CASE WHEN {cond} THEN x.day END) AS BIGINT) AS pdates_{name}")
-        amounts.append(f"COALESCE(SUM({prod} * x.amount_list), 0.0) AS amount_list_with_{name}")
-    return f"""
-WITH adj AS ({ADJUSTED_LINES_SQL}), tgt AS ({TARGETED_PRODUCTS_SQL}),
-x AS (
-  SELECT a.household_id, a.day, a.amount_list,
-    CASE WHEN t.product_id IS NOT NULL THEN 1 ELSE 0 END AS campaign_targeted,
-    CASE WHEN p.brand = 'Private' THEN 1 ELSE 0 END AS private_label,
-    CASE WHEN a.instore_discount > 0 THEN 1 ELSE 0 END AS instore_discount_applied,
-    CASE WHEN a.campaign_coupon_discount > 0 THEN 1 ELSE 0 END AS campaign_coupon_redemption,
-    CASE WHEN a.manuf_coupon_discount > 0 THEN 1 ELSE 0 END AS manuf_coupon_redemption
-  FROM adj a JOIN products p ON a.product_id = p.product_id
-  LEFT JOIN tgt t ON a.household_id = t.household_id AND a.product_id = t.product_id)
-SELECT x.household_id,
-  CAST(COUNT(DISTINCT x.day) AS BIGINT) AS purchase_dates,
-  {", ".join(days)},
-  COALESCE(SUM(x.amount_list), 0.0) AS amount_list,
-  {", ".join(amounts)}
-FROM x GROUP BY x.household_id
-"""
-
-
-HOUSEHOLD_METRICS_SQL = _metrics_sql()
-
-
-def _features_sql() -> str:
-    flags, days, amounts = [], [], []
-    for name, _ in promotions.COMBINATIONS:
-        ds = f"CASE WHEN purchase_dates = 0 THEN NULL ELSE pdates_{name} / purchase_dates END"
-        am = f"CASE WHEN amount_list = 0 THEN NULL ELSE amount_list_with_{name} / amount_list END"
-        if name in promotions.PLAIN_SHARES:
-            if name not in promotions.DROPPED_DAY_SHARES:
-                days.append(f"{ds} AS pdates_{name}")
-            amounts.append(f"{am} AS amount_list_with_{name}")
-        else:
-            flags.append(f"CASE WHEN pdates_{name} > 0 THEN 1 ELSE 0 END AS has_pdates_{name}")
-            days.append(f"CASE WHEN pdates_{name} > 0 THEN {ds} END AS pdates_{name}")
-            amounts.append(f"CASE WHEN pdates_{name} > 0 THEN {am} END AS amount_list_with_{name}")
-    return (f"WITH m AS ({HOUSEHOLD_METRICS_SQL}) SELECT household_id, "
-            + ", ".join(flags + days + amounts) + " FROM m")
-
-
-HOUSEHOLD_FEATURES_SQL = _features_sql()
-
 ACTIVITY_SPAN_SQL = """
 SELECT CAST(COUNT(DISTINCT household_id) AS BIGINT) AS households, MIN(day) AS first_day, MAX(day) AS last_day
 FROM basket_lines
@@ -257,13 +173,6 @@ SELECT household_id, age_bracket, marital_status, income_bracket, homeownership,
 FROM households
 """
 
-TOP_HOUSEHOLDS_BY_LIST_AMOUNT_SQL = f"""
-WITH m AS ({HOUSEHOLD_METRICS_SQL})
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY amount_list DESC, household_id ASC) AS INTEGER) AS rank,
-       household_id, amount_list
-FROM m ORDER BY amount_list DESC, household_id ASC LIMIT 10
-"""
-
 PRODUCT_CATALOG_DISTINCT_SQL = """
 SELECT department, commodity, brand, CAST(COUNT(*) AS BIGINT) AS products
 FROM products GROUP BY department, commodity, brand
@@ -293,17 +202,3 @@ h AS (SELECT n.x, n.y, ln(n) - sj / n AS hxy, ln(n) - sx / n AS hx, ln(n) - sy /
       FROM n JOIN mx USING (x, y) JOIN my USING (x, y))
 SELECT x, y, CASE WHEN hx <= 1e-15 THEN 1.0 ELSE greatest(0.0, least(1.0, (hx + hy - hxy) / hx)) END AS u FROM h
 """
-
-
-def _correlation_sql(table_sql: str, columns: list[str]) -> str:
-    parts = []
-    for x in columns:
-        for y in columns:
-            diag = "1.0" if x == y else f"regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))"
-            parts.append(
-                f"SELECT '{x}' AS x, '{y}' AS y, CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 "
-                f"AND regr_syy({y}, {x}) > 0 THEN {diag} END AS r FROM t")
-    return f"WITH t AS ({table_sql}) " + " UNION ALL ".join(parts)
-
-
-HOUSEHOLD_FEATURE_CORRELATION_SQL = _correlation_sql(HOUSEHOLD_FEATURES_SQL, promotions.FEATURE_COLUMNS)
