@@ -8,7 +8,7 @@ the first ``d + 1`` of each, in one order for all documents, must have one in co
 Documents with such a word in common are candidates.
 
 Equal sets are one class from the start. Of the others, only enough pairs are compared to know the
-connected groups. Within each group of candidates, a second sketch with a bit flipped by each shingle
+connected documents. Within each group of candidates, a second sketch with a bit flipped by each shingle
 rules out pairs whose Hamming distance is above the allowed difference; the nearest remaining pairs
 that would join two components are verified on their full sets. This repeats with more pairs until no pair across
 components is left that hasn't been compared, so no link that matters is missed.
@@ -24,6 +24,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ SHINGLE = 5
 SHARD_KEYS = 2_000_000
 SPREAD = 8
 GROUP = 1024
+COMPARED_WORDS = 1 << 20
 _BANDS = [1]
 while _BANDS[-1] < 1 << 40:
     _BANDS.append(max(_BANDS[-1] + 1, math.ceil(_BANDS[-1] * 4 / 3)))
@@ -186,7 +188,7 @@ def load_sets(docs: DataFrame, sets: DataFrame, doc_id: str = "doc_id", text: st
 
 
 def verify(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``: set ids) whose sets are similar.
+    """``pairs`` (``a``, ``b``: set ids) and whether their sets are ``similar``.
 
     Each second member travels to its first one, which is copied to ``SPREAD`` places so that a member of
     many pairs isn't one task's work.
@@ -206,32 +208,40 @@ def verify(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
                     continue
                 at = np.minimum(np.searchsorted(first, values), len(first) - 1)
                 both = int((first[at] == values).sum())
-                if 100 * both >= 75 * (len(first) + len(values) - both):
-                    found.append((row["a"], row["b"]))
+                found.append((row["a"], row["b"], 100 * both >= 75 * (len(first) + len(values) - both)))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["a", "b", "similar"])
 
     sent = firsts.unionByName(seconds).repartition("a", "spot").sortWithinPartitions("a", "spot", "role")
-    return sent.mapInArrow(compare, "a bigint, b bigint")
+    return sent.mapInArrow(compare, "a bigint, b bigint, similar boolean")
 
 
 class Group:
     """Candidates of one group with their sketches, folded to the shortest one's length, which keeps the bound."""
 
-    def __init__(self, rows: list[dict]):
-        self.ids, self.sizes, self.components = (np.array([r[k] for r in rows]) for k in ("set_id", "n_shingles", "component"))
-        self.failed = [r["failed"] or [] for r in rows]
-        width = min(len(r["sketch"]) for r in rows) // 8
-        self.bits = np.array([np.bitwise_xor.reduce(np.frombuffer(r["sketch"], np.uint64).reshape(-1, width), axis=0) for r in rows])
-
-    def excess(self, v: int) -> np.ndarray:
-        """Hamming distance less the allowed difference; infinite for pairs that needn't be compared."""
-        smaller, larger = np.minimum(self.sizes, self.sizes[v]), np.maximum(self.sizes, self.sizes[v])
-        score = np.bitwise_count(self.bits ^ self.bits[v]).sum(axis=1, dtype=np.int64) - (smaller + larger) / 7
-        out = (score > 0) | (4 * smaller < 3 * larger)
-        if self.failed[v]:
-            out |= np.isin(self.ids, self.failed[v])
-        score[out] = np.inf
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, components: np.ndarray, sketches: np.ndarray, ends: np.ndarray, failed: list):
+        self.ids, self.sizes, self.components, self.failed = ids, sizes, components, failed
+        lengths = np.diff(ends)
+        width = int(lengths.min())
+        if (lengths == width).all():
+            self.bits = sketches[ends[0]:ends[-1]].reshape(-1, width)
+        else:
+            self.bits = np.array([np.bitwise_xor.reduce(sketches[a:b].reshape(-1, width), axis=0) for a, b in zip(ends[:-1], ends[1:], strict=True)])
+
+    def excess(self, rows: np.ndarray) -> np.ndarray:
+        """For each of ``rows``, every member's Hamming distance less the allowed difference; infinite for pairs that needn't be compared."""
+        score = np.full((len(rows), len(self.ids)), np.inf, dtype=np.float32)
+        step = max(1, COMPARED_WORDS // self.bits.size)
+        for i in range(0, len(rows), step):
+            some = rows[i:i + step]
+            sizes = self.sizes[some, None]
+            smaller, larger = np.minimum(self.sizes, sizes), np.maximum(self.sizes, sizes)
+            distance = np.bitwise_count(self.bits[some, None] ^ self.bits).sum(axis=2, dtype=np.int64)
+            near = (7 * distance <= smaller + larger) & (4 * smaller >= 3 * larger) & (self.components != self.components[some, None])
+            score[i:i + step][near] = (distance - (smaller + larger) / 7)[near]
+        for i, v in enumerate(rows.tolist()):
+            if self.failed[v]:
+                score[i, np.isin(self.ids, self.failed[v])] = np.inf
         return score
 
     def pair(self, v: int, w: int) -> tuple[int, int]:
@@ -239,56 +249,80 @@ class Group:
 
     def tree(self) -> set[tuple[int, int]]:
         """Nearest pairs that join everything which can be joined, without circles."""
-        left = np.ones(len(self.ids), dtype=bool)
+        score = self.excess(np.arange(len(self.ids)))
+        left = np.isfinite(score).any(axis=1)
         best, parent = np.full(len(left), np.inf), np.zeros(len(left), dtype=np.int64)
         pairs = set()
-        for _ in left:
+        for _ in range(int(left.sum())):
             v = int(np.where(left, best, np.inf).argmin())
             v = v if left[v] else int(left.argmax())
             if best[v] < np.inf:
                 pairs.add(self.pair(parent[v], v))
             left[v] = False
-            score = self.excess(v)
-            nearer = score < best
-            best[nearer], parent[nearer] = score[nearer], v
+            nearer = score[v] < best
+            best[nearer], parent[nearer] = score[v][nearer], v
         return pairs
 
     def across(self, reach: int) -> set[tuple[int, int]]:
         """For each member outside the main component, its ``reach`` nearest ones in other components."""
         names, counts = np.unique(self.components, return_counts=True)
+        others = np.flatnonzero(self.components != names[counts.argmax()])
+        score = self.excess(others)
         pairs = set()
-        for v in np.flatnonzero(self.components != names[counts.argmax()]).tolist():
-            score = self.excess(v)
-            score[self.components == self.components[v]] = np.inf
-            pairs.update(self.pair(v, w) for w in np.argsort(score)[:reach].tolist() if score[w] < np.inf)
+        for i in np.flatnonzero(np.isfinite(score).any(axis=1)).tolist():
+            pairs.update(self.pair(others[i], w) for w in np.argsort(score[i])[:reach].tolist() if score[i, w] < np.inf)
         return pairs
 
 
-def propose(members: DataFrame, sets: DataFrame, components: DataFrame | None = None, failed: DataFrame | None = None, reach: int = 0) -> DataFrame:
-    """Pairs to verify next: within a group, across components, with sketches no further apart than allowed."""
+def candidate_rows(batch: pa.RecordBatch):
+    """``g`` and the ``Group`` of each row of a batch."""
+    lists = batch.column("rows")
+    edges = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).tolist()
+    ids, sizes, sketches, components, failed = lists.flatten().flatten()
+    ids, sizes, components = (x.to_numpy(zero_copy_only=False) for x in (ids, sizes, components))
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(sketches).to_numpy())]) // 8
+    bits = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64)
+    failed = failed.to_pylist() if failed.null_count < len(failed) else [None] * len(failed)
+    for g, a, b in zip(batch.column("g").to_pylist(), edges[:-1], edges[1:], strict=True):
+        yield g, Group(ids[a:b], sizes[a:b], components[a:b], bits, ends[a:b + 1], failed[a:b])
+
+
+def propose(members: DataFrame, sets: DataFrame, components: DataFrame, failed: DataFrame | None = None, reach: int = 0) -> DataFrame:
+    """Pairs to verify next and their group ``g``: across components, with sketches no further apart than allowed.
+
+    A group without such a pair never gets one later.
+    """
     known = sets.select("set_id", "n_shingles", "sketch")
-    known = known.withColumn("component", F.col("set_id")) if components is None else known.join(
-        components.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     if failed is None:
-        known = known.withColumn("failed", F.array().cast("array<bigint>"))
+        known = known.withColumn("failed", F.lit(None).cast("array<bigint>"))
     else:
         ends = failed.unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b")))
         known = known.join(ends.groupBy(F.col("a").alias("set_id")).agg(F.collect_list("b").alias("failed")), "set_id", "left")
-    mixed = members.join(known, "set_id")
+    # Sketches travel only to groups that lie in several components.
+    grouped = members.join(components, "set_id").groupBy("g").agg(
+        F.collect_list(F.struct("set_id", "component")).alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = grouped.where("low < high").select("g", F.inline("rows")).join(known, "set_id")
 
     def walk(batches):
         for batch in batches:
-            pairs = set()
-            for rows in batch.column("rows").to_pylist():
-                if len({r["component"] for r in rows}) > 1:
-                    group = Group(rows)
-                    pairs |= group.across(reach) if reach else group.tree()
+            pairs = []
+            for g, group in candidate_rows(batch):
+                pairs += [(g, *pair) for pair in (group.across(reach) if reach else group.tree())]
             if pairs:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs, strict=True)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs, strict=True)], ["g", "a", "b"])
+
+    # A group has at most 2 * GROUP members. The work lies in comparing, not in bytes, so the tasks are counted out.
+    tasks = max(64, int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    grouped = mixed.repartition(tasks, "g").groupBy("g").agg(F.collect_list(F.struct("set_id", "n_shingles", "sketch", "component", "failed")).alias("rows"))
+    return grouped.mapInArrow(walk, "g bigint, a bigint, b bigint")
 
-    # A group has at most 2 * GROUP members.
-    grouped = mixed.groupBy("g").agg(F.collect_list(F.struct("set_id", "n_shingles", "sketch", "component", "failed")).alias("rows")).select("rows")
-    return grouped.mapInArrow(walk, "a bigint, b bigint").distinct()
+
+def merge(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (``set_id``, ``component``) once those joined by ``links`` (``a``, ``b``: set ids) are one."""
+    ends = [components.select(F.col("set_id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
+    joined = links.join(ends[0], "a").join(ends[1], "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    renamed = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("merged"))
+    return components.join(renamed, "component", "left").select("set_id", F.coalesce("merged", "component").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -299,27 +333,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     groups = candidate_groups(docs, int(total // SHARD_KEYS) + 8, text)
     members = checkpoint(groups.select(F.xxhash64("members").alias("g"), F.explode("members").alias("set_id")))
-    links = failed = components = None
-    pairs = checkpoint(propose(members, sets))
-    # Whatever isn't in a first pair has no candidate near enough and stays alone.
-    live = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
-    members = checkpoint(members.join(live, "set_id").select("g", "set_id"))
-    shingles = checkpoint(load_sets(docs, sets.join(live, "set_id"), doc_id, text))
+    components = sets.select("set_id", F.col("set_id").alias("component"))
+    # Copies meet in many groups. The largest group of each set joins most of them, and only what still spans
+    # components is looked at again.
+    sizes = members.groupBy("g").agg(F.count("*").alias("size"))
+    largest = members.join(sizes, "g").groupBy("set_id").agg(F.max(F.struct("size", "g")).alias("top")).select("top.g").distinct()
+    found = checkpoint(propose(members.join(largest, "g", "left_semi"), sets, components))
+    shingles = failed = None
     reach = 4
-    while not pairs.isEmpty():
-        good = checkpoint(verify(shingles, pairs))
-        bad = checkpoint(pairs.join(good, ["a", "b"], "left_anti"))
-        links = good if links is None else links.unionByName(good)
+    while reach == 4 or not found.isEmpty():
+        pairs = found.select("a", "b").distinct()
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        new = checkpoint(ends if shingles is None else ends.join(shingles, "set_id", "left_anti"))
+        if shingles is None or not new.isEmpty():
+            loaded = checkpoint(load_sets(docs, sets.join(new, "set_id"), doc_id, text))
+            shingles = loaded if shingles is None else shingles.unionByName(loaded)
+        verified = checkpoint(verify(shingles, pairs))
+        bad = verified.where("NOT similar").select("a", "b")
         failed = bad if failed is None else failed.unionByName(bad)
-        components = connected_components(links)
-        pairs = checkpoint(propose(members, sets, components, failed, reach))
+        links = verified.where("similar")
+        if not links.isEmpty():
+            components = checkpoint(merge(components, links))
+        found = checkpoint(propose(members, sets, components, failed, reach))
+        members = members.join(found.select("g").distinct(), "g", "left_semi")
         reach *= 8
-    if components is None:
-        named = sets.select("set_id", F.col("doc_id").alias("component_id"))
-    else:
-        placed = sets.join(components.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        first = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        named = placed.join(first, "component").select("set_id", "component_id")
+    placed = sets.join(components, "set_id")
+    first = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = placed.join(first, "component").select("set_id", "component_id")
     return described.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
