@@ -109,16 +109,20 @@ def refresh_range(store: FeatureStore, trip_rows: DataFrame, start: datetime, en
     store.write_table(DROPOFF_TABLE, d, mode="merge")
 
 
-def trip_feature_refresh(spark: SparkSession, data_dir: str, first: str = "2026-02-01", last: str = "2026-04-01",
-                         days_per_run: int = 7) -> DataFrame:
-    """Start from empty tables and merge consecutive ranges of ``days_per_run`` days, one run each."""
+def trip_feature_refresh(spark: SparkSession, data_dir: str, days_per_run: int = 7) -> DataFrame:
+    """Start from empty tables and merge consecutive ranges of ``days_per_run`` days, one run each.
+
+    The ranges reach from the day of the first pick-up or drop-off to the last one.
+    """
     store = store_for(spark, data_dir)
     rows = trips(spark, data_dir)
     empty = rows.limit(0)
     build_feature_tables(store, empty)
-    start, stop = datetime.fromisoformat(first), datetime.fromisoformat(last)
-    while start < stop:
-        end = min(start + timedelta(days=days_per_run), stop)
+    span = rows.select(F.explode(F.array("tpep_pickup_datetime", "tpep_dropoff_datetime")).alias("t")).agg(
+        F.min("t").alias("first"), F.max("t").alias("last")).first()
+    start = span.first and span.first.replace(hour=0, minute=0, second=0, microsecond=0)
+    while start and start <= span.last:
+        end = start + timedelta(days=days_per_run)
         refresh_range(store, rows, start, end)
         start = end
     return feature_tables_union(store)

@@ -50,6 +50,16 @@ def test_row_ids_unique_for_repeated_rows(spark):
     assert sorted(ids) == list(range(8))
 
 
+def test_row_ids_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "COPY_BLOCK", 4)
+    rows = [(i % 40, None if i % 7 == 0 else f"v{i % 3}") for i in range(300)] + [(5, "copy")] * 50 + [(None, None)] * 3
+    df = spark.createDataFrame(rows, "x int, y string")
+    one, many = (sorted(map(tuple, cleaning.add_row_id(df.repartition(n)).collect())) for n in (1, 7))
+    assert one == [(i, *row) for i, row in enumerate(sorted(rows, key=lambda r: [(v is not None, v) for v in r]))]
+    assert many == one
+    assert cleaning.add_row_id(df.limit(0)).count() == 0
+
+
 def test_rename_rejects_collisions_and_select_kinds(spark):
     df = spark.createDataFrame([(1, "a", 2.0)], "`free sulfur` int, name string, v double")
     renamed = cleaning.rename_columns(df, spaces_to_underscores=True)
