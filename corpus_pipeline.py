@@ -15,9 +15,10 @@ from strata.session import read_table, ship_package
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that read unlike trusted text."""
+    """Drop documents that read unlike trusted text or are toxic."""
     ship_package(spark)
-    return quality.keep_accepted(docs, quality.trusted(read_table(spark, folder, "labels")))
+    labels = read_table(spark, folder, "labels")
+    return quality.keep_accepted(docs, quality.trusted(labels), quality.toxic(labels))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
