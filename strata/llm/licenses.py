@@ -1,7 +1,8 @@
 """Find license notices: exact phrases, and text blocks that contain most of a notice's words.
 
 Text blocks are the lines of a document. A notice is a set of words; a line contains it when it
-holds at least ``CONTAINMENT`` of them. The words of all notices are ordered by their frequency in
+holds at least ``CONTAINMENT`` of them, all words that tell the license from others among them, and no
+word of a different one. The words of all notices are ordered by their frequency in
 the whole corpus, rarest first, and three filters avoid most comparisons without losing a match:
 
 * prefix: a matching line holds one of a notice's first ``size - needed + 1`` words;
@@ -14,6 +15,7 @@ Odd input: a null or word-free text has no words, no labels and score 0.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,36 @@ CONTAINMENT = 0.8
 
 PHRASES = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
 
-NOTICES = {
-    "apache": "licensed under the apache license version 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "gpl": "this work is licensed under the gnu general public license version 3",
-    "mit": "released under the mit license",
-    "mpl": "subject to the terms of the mozilla public license",
-}
+
+class Notice(NamedTuple):
+    """A license's text, the words that must be there, and those of similar licenses."""
+
+    label: str
+    text: str
+    needs: str
+    without: str = ""
+
+
+NOTICES = [
+    Notice("apache", "licensed under the apache license version 2 0", "apache"),
+    Notice("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache"),
+    Notice("bsd", "released under the bsd license", "bsd"),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution binary"),
+    Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc nc", "sa nd"),
+    Notice("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "commons noncommercial", "sharealike noderivatives"),
+    Notice("cc-by-nc-sa", "licensed under cc by nc sa 4 0", "cc nc sa"),
+    Notice("cc-by-nc-sa", "licensed under a creative commons attribution noncommercial sharealike 4 0 international license", "commons noncommercial sharealike"),
+    Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc sa", "nc"),
+    Notice("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", "commons sharealike", "noncommercial"),
+    Notice("gpl", "this work is licensed under the gnu general public license version 3", "gnu general", "lesser affero"),
+    Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+           "gnu general", "lesser affero"),
+    Notice("mit", "released under the mit license", "mit"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software "
+           "to deal in the software without restriction", "permission charge restriction"),
+    Notice("mpl", "subject to the terms of the mozilla public license", "mozilla"),
+    Notice("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla"),
+]
 
 
 def word_counts(docs: DataFrame, vocabulary: list[str], text: str = "text") -> dict[str, int]:
@@ -59,20 +82,20 @@ def word_counts(docs: DataFrame, vocabulary: list[str], text: str = "text") -> d
 class NoticeIndex:
     """Notices as word numbers in frequency order, and which prefix words lead to which notice."""
 
-    def __init__(self, notices: dict[str, str], phrases: dict[str, str], counts: dict[str, int], containment: float):
+    def __init__(self, notices: list[Notice], phrases: dict[str, str], counts: dict[str, int], containment: float):
         ranked = sorted(counts, key=lambda w: (counts[w], w))
         number = {w: i for i, w in enumerate(ranked)}
         hashes = np.array([hash_word(w) for w in ranked], dtype=np.uint64)
         self.order = np.argsort(hashes)
         self.keys = hashes[self.order]
         self.phrases = {label: [number[w] for w in phrase.split()] for label, phrase in phrases.items()}
-        self.notices, self.prefixes = {}, {}
-        for label, notice in notices.items():
-            terms = sorted({number[w] for w in notice.split()})
+        self.notices, self.prefixes = [], {}
+        for k, notice in enumerate(notices):
+            terms = sorted({number[w] for w in notice.text.split()})
             needed = math.ceil(containment * len(terms) - 1e-9)
-            self.notices[label] = (frozenset(terms), needed)
+            self.notices.append((notice.label, frozenset(terms), needed, *({number[w] for w in x.split()} for x in (notice.needs, notice.without))))
             for i, term in enumerate(terms[:len(terms) - needed + 1]):
-                self.prefixes.setdefault(term, []).append((label, i))
+                self.prefixes.setdefault(term, []).append((k, i))
         self.lead = np.zeros(len(ranked) + 1, dtype=bool)
         self.lead[list(self.prefixes)] = True
 
@@ -86,20 +109,20 @@ class NoticeIndex:
         own = set(line.tolist()) - {-1}
         shares = {}
         for term in sorted(own & self.prefixes.keys()):
-            for label, i in self.prefixes[term]:
-                terms, needed = self.notices[label]
-                if label in shares or min(len(terms) - i, len(own)) < needed:
+            for k, i in self.prefixes[term]:
+                label, terms, needed, needs, without = self.notices[k]
+                if min(len(terms) - i, len(own)) < needed or not needs <= own or own & without:
                     continue
                 shared = len(own & terms)
                 if shared >= needed:
-                    shares[label] = shared / len(terms)
+                    shares[label] = max(shares.get(label, 0.0), shared / len(terms))
         return shares
 
 
-def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices: dict[str, str] = NOTICES,
+def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices: list[Notice] = NOTICES,
                   phrases: dict[str, str] = PHRASES, containment: float = CONTAINMENT) -> DataFrame:
     """Per document: phrase places, labels of phrases, and every notice found with its line's first word and share."""
-    vocabulary = sorted({w for x in (*notices.values(), *phrases.values()) for w in x.split()})
+    vocabulary = sorted({w for x in (*(f"{n.text} {n.without}" for n in notices), *phrases.values()) for w in x.split()})
     index = NoticeIndex(notices, phrases, word_counts(docs, vocabulary, text), containment)
     kind = docs.schema[doc_id].dataType.simpleString()
     found_type = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64()), ("share", pa.float64())]))

@@ -17,7 +17,8 @@ def expected(text):
     labels = set()
     for line in (text or "").split("\n"):
         own = set(split(line))
-        labels |= {x for x, n in NOTICES.items() if len(own & set(n.split())) >= 0.8 * len(set(n.split()))}
+        labels |= {n.label for n in NOTICES if len(own & set(n.text.split())) >= 0.8 * len(set(n.text.split()))
+                   and set(n.needs.split()) <= own and not own & set(n.without.split())}
     return len(ws), places, sorted(labels)
 
 
@@ -31,5 +32,19 @@ def test_agrees_with_every_comparison(spark, texts):
     assert got == {i: expected(x) for i, x in enumerate(docs)}
 
 
+def check_labels(spark, texts, wanted):
+    got = {r.doc_id: {n.label for n in r.notices} for r in scan_licenses(texts([text for text, _ in wanted])).collect()}
+    assert got == {i: set(labels.split()) for i, (_, labels) in enumerate(wanted)}
+
+
+def test_similar_licenses_are_told_apart(spark, texts):
+    check_labels(spark, texts, [
+        ("Licensed under CC BY-NC 4.0.", "cc-by-nc"), ("Licensed under CC BY-SA 4.0.", "cc-by-sa"), ("Licensed under CC BY-NC-SA 4.0.", "cc-by-nc-sa"),
+        ("Licensed under CC BY 4.0.", ""), ("Released under the BSD License", "bsd"), ("Released under the MIT License.", "mit"), ("Released under the license", ""),
+        ("Licensed under the Apache License, Version 2.0.", "apache"), ("Licensed under the Example License, Version 2.0.", ""),
+        ("This work is licensed under the GNU General Public License, version 3.", "gpl"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "")])
+
+
 def test_empty_table(spark, texts):
     assert scan_licenses(texts([])).count() == 0
