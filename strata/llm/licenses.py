@@ -1,13 +1,14 @@
 """Find license notices: exact phrases, and text blocks that contain most of a notice's words.
 
-Text blocks are the lines of a document. A notice is a set of words; a line contains it when it
+Text blocks are the lines of a document, and all runs of words as long as a notice, which find notices
+that are wrapped over several lines. A notice is a set of words; a block contains it when it
 holds at least ``CONTAINMENT`` of them, all words that tell the license from others among them, and no
 word of a different one. The words of all notices are ordered by their frequency in
 the whole corpus, rarest first, and three filters avoid most comparisons without losing a match:
 
-* prefix: a matching line holds one of a notice's first ``size - needed + 1`` words;
+* prefix: a matching block holds one of a notice's first ``size - needed + 1`` words;
 * position: if the first shared word is the i-th of the notice, at most ``size - i`` can be shared;
-* length: a line with fewer distinct words than needed can't match.
+* length: a block with fewer distinct words than needed can't match.
 
 Odd input: a null or word-free text has no words, no labels and score 0.
 """
@@ -89,10 +90,11 @@ class NoticeIndex:
         self.order = np.argsort(hashes)
         self.keys = hashes[self.order]
         self.phrases = {label: [number[w] for w in phrase.split()] for label, phrase in phrases.items()}
-        self.notices, self.prefixes = [], {}
+        self.notices, self.lengths, self.prefixes = [], [], {}
         for k, notice in enumerate(notices):
             terms = sorted({number[w] for w in notice.text.split()})
             needed = math.ceil(containment * len(terms) - 1e-9)
+            self.lengths.append(len(notice.text.split()))
             self.notices.append((notice.label, frozenset(terms), needed, *({number[w] for w in x.split()} for x in (notice.needs, notice.without))))
             for i, term in enumerate(terms[:len(terms) - needed + 1]):
                 self.prefixes.setdefault(term, []).append((k, i))
@@ -118,10 +120,28 @@ class NoticeIndex:
                     shares[label] = max(shares.get(label, 0.0), shared / len(terms))
         return shares
 
+    def wrapped(self, text: np.ndarray, at: int, found: dict[str, int]) -> list[dict]:
+        """Notices in runs of words around ``at``, a prefix word; ``found`` has where each label's last match ends."""
+        matches = []
+        for k, _ in self.prefixes[int(text[at])]:
+            label, terms, needed, needs, without = self.notices[k]
+            size = self.lengths[k]
+            low = max(0, at - size + 1)
+            near = text[low:at + size].tolist()
+            if at < found.get(label, 0) or not needs <= (own := set(near)) or len(own & terms) < needed:
+                continue
+            runs = [(len(run & terms), -a) for a in range(max(1, min(at - low, len(near) - size) + 1))
+                    if needs <= (run := set(near[a:a + size])) and not run & without]
+            if runs and max(runs)[0] >= needed:
+                shared, a = max(runs)
+                matches.append({"label": label, "word": low - a, "share": shared / len(terms)})
+                found[label] = low - a + size
+        return matches
+
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices: list[Notice] = NOTICES,
                   phrases: dict[str, str] = PHRASES, containment: float = CONTAINMENT) -> DataFrame:
-    """Per document: phrase places, labels of phrases, and every notice found with its line's first word and share."""
+    """Per document: phrase places, labels of phrases, and every notice found with its block's first word and share."""
     vocabulary = sorted({w for x in (*(f"{n.text} {n.without}" for n in notices), *phrases.values()) for w in x.split()})
     index = NoticeIndex(notices, phrases, word_counts(docs, vocabulary, text), containment)
     kind = docs.schema[doc_id].dataType.simpleString()
@@ -146,10 +166,19 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n
             if len(leads):
                 breaks = np.searchsorted(spans.starts, np.union1d(np.flatnonzero(block.data == 10), block.starts))
                 breaks = np.append(breaks, len(numbers))
-                for line in np.unique(np.searchsorted(breaks, leads, side="right") - 1):
-                    a, b = breaks[line], breaks[line + 1]
-                    d = int(np.searchsorted(first, a, side="right")) - 1
-                    matches[d] += [{"label": x, "word": int(a - first[d]), "share": s} for x, s in index.contained(numbers[a:b]).items()]
+                line = np.searchsorted(breaks, leads, side="right") - 1
+                doc = np.searchsorted(first, leads, side="right") - 1
+                last, found = (-1, -1), {}
+                for at, i, d in zip(leads.tolist(), line.tolist(), doc.tolist(), strict=True):
+                    start = int(first[d])
+                    if d != last[0]:
+                        found = {}
+                    if (d, i) != last:
+                        shares = index.contained(numbers[breaks[i]:breaks[i + 1]])
+                        matches[d] += [{"label": x, "word": int(breaks[i]) - start, "share": s} for x, s in shares.items()]
+                        found |= dict.fromkeys(shares, int(breaks[i + 1]) - start)
+                        last = (d, i)
+                    matches[d] += index.wrapped(numbers[start:first[d + 1]], at - start, found)
             yield pa.RecordBatch.from_pydict({"doc_id": block.rows.column(doc_id), "n_words": spans.counts(),
                                               "phrases": pa.array(places, type=found_type), "notices": pa.array(matches, type=found_type)})
 

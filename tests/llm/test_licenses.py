@@ -15,9 +15,11 @@ def expected(text):
     ws = split(text)
     places = sorted((label, i) for label, p in PHRASES.items() for i in range(len(ws)) if ws[i:i + len(p.split())] == p.split())
     labels = set()
-    for line in (text or "").split("\n"):
-        own = set(split(line))
-        labels |= {n.label for n in NOTICES if len(own & set(n.text.split())) >= 0.8 * len(set(n.text.split()))
+    runs = [ws[i:i + size] for size in {len(n.text.split()) for n in NOTICES} for i in range(max(1, len(ws) - size + 1))] if len(ws) < 1000 else []
+    lines = [(split(line), None) for line in (text or "").split("\n")]
+    for block, size in lines + [(x, len(x)) for x in runs]:
+        own = set(block)
+        labels |= {n.label for n in NOTICES if (size is None or size <= len(n.text.split())) and len(own & set(n.text.split())) >= 0.8 * len(set(n.text.split()))
                    and set(n.needs.split()) <= own and not own & set(n.without.split())}
     return len(ws), places, sorted(labels)
 
@@ -46,5 +48,13 @@ def test_similar_licenses_are_told_apart(spark, texts):
         ("This work is licensed under the GNU Lesser General Public License, version 3.", "")])
 
 
+def test_notices_over_several_lines(spark, texts):
+    check_labels(spark, texts, [
+        ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that", "bsd"),
+        ("A tool.\n\nReleased under\nthe MIT\nLicense.", "mit"), ("Licensed under CC\nBY-SA 4.0. More text follows.", "cc-by-sa"),
+        ("This is subject to the terms of the\nMozilla Public License.", "mpl"), ("Released under\nthe terms of a license by some\nMIT people", ""),
+        ("Licensed under CC\nBY-NC-SA 4.0", "cc-by-nc-sa"), ("Licensed under the\nApache License, Version 2.0", "apache")])
+
+
 def test_empty_table(spark, texts):
     assert scan_licenses(texts([])).count() == 0
