@@ -191,3 +191,15 @@ def test_running_total_both_paths_agree(spark):
     small = {r.s: r.below for r in running_total_below(df, "s", "neg", "below").collect()}
     large = {r.s: r.below for r in running_total_below(df, "s", "neg", "below", small_limit=0).collect()}
     assert small == large and small[0.0] == 0 and small[3.0] == 0 + 1 + 2
+
+
+def test_silhouettes_of_many_rows_are_exact(spark):
+    """Two groups on a line, each on one spot with one outlier; more rows than fit one block or one task."""
+    n = 60_000
+    x = F.when(F.col("id") == 0, 1.0).when(F.col("id") % 2 == 0, 0.0).otherwise(10.0)
+    points = spark.range(n).select(F.col("id").alias("_id"), x.alias("_x0"))
+    leaves = points.select("_id", (F.col("_id") % 2).cast("int").alias("leaf"))
+    near, half = 1 / (n / 2 - 1), n / 2
+    want = ((half - 1) * (1 - near / 10) + (1 - 1 / 9) + half) / n
+    got = clustering.labelling_silhouettes(points, 1, leaves, {2: np.array([0, 1])})[2]
+    assert abs(got - want) < 1e-6
