@@ -2,20 +2,23 @@
 
 Layout under the store root::
 
-    <root>/feature_tables/<name>/data/<id>  Parquet rows of one version (time-series tables partitioned by _part_date)
-    <root>/feature_tables/<name>/meta/<id>  one JSON row for each version: its path, keys, description, schema
-    <root>/models/<name>/v<version>/model  saved PipelineModel
-    <root>/models/<name>/_registry         JSON rows: version, feature lookups, label, columns
+    <root>/feature_tables/<name>/data/<id>  Parquet rows of one write (one folder for each date of a time series)
+    <root>/feature_tables/<name>/meta/<id>  one JSON row for each version: its folders, keys, description, schema
+    <root>/models/<name>/v<version>         saved PipelineModel
+    <root>/models/<name>/registry/<version> one JSON row: feature lookups with their columns, label, columns
+    <root>/models/<name>/claims/<version>   empty file of the job that took the version number
 
 Merges are a full outer join of the stored rows with the source on the keys, with a
 marker for source rows: on a match the source wins (even with NULL), columns the source
-lacks keep their values and new columns are NULL on untouched rows. For time-series
-tables only the dates the source touches are joined; the other rows are copied.
+lacks keep their values and new columns are NULL on untouched rows. A time series keeps one folder
+for each date. A merge reads and writes only the dates of its source; the new version names the old
+folders for all others.
 
 Every write makes a new version and then one small row that names it, so frames read
 earlier stay valid and jobs that share a store don't see half-written tables. The last of
-several writers at once wins. Old versions stay until their folders are deleted. Every table and model file is written by Spark, so the store works on
-any shared file system the cluster can reach.
+several writers at once wins. ``publish`` puts a table that was built under another name in place of
+one that is in use. ``unused_folders`` lists what only old versions still need. Every table and model
+file is written by Spark, so the store works on any shared file system the cluster can reach.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import json
 import time
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +39,8 @@ from strata.session import checkpoint, store_root
 from strata.sources import tables
 
 PART_COL = "_part_date"
-META_SCHEMA = "version long, path string, primary_keys string, timestamp_keys string, description string, schema string"
+META_SCHEMA = "version long, path string, parts map<string,string>, primary_keys string, timestamp_keys string, description string, schema string"
+MODEL_SCHEMA = "version int, spec string"
 
 
 def _split(text: str | None) -> list[str]:
@@ -51,6 +55,7 @@ class FeatureTable:
     description: str
     schema: StructType
     path: str
+    parts: dict[str, str] = field(default_factory=dict)  # of a time series: the folder of each date
 
     @property
     def all_keys(self) -> list[str]:
@@ -80,7 +85,7 @@ class FeatureStore:
     def _write_meta(self, t: FeatureTable) -> None:
         """Make ``t`` the current version: readers take the newest of these rows, each in a folder of its own."""
         version = time.time_ns()
-        row = [(version, t.path, ",".join(t.primary_keys), ",".join(t.timestamp_keys), t.description, t.schema.json())]
+        row = [(version, t.path, t.parts, ",".join(t.primary_keys), ",".join(t.timestamp_keys), t.description, t.schema.json())]
         meta = self.spark.createDataFrame(row, META_SCHEMA)
         meta.coalesce(1).write.json(f"{self._table_dir(t.name)}/meta/{version}-{uuid.uuid4().hex}")
         tables.create_database(self.spark, self.database)
@@ -88,30 +93,49 @@ class FeatureStore:
         tables.register_table(self.spark, f"{self.database}.{t.name}", t.path, "parquet",
                               {"primary_keys": ",".join(t.primary_keys), "timestamp_keys": ",".join(t.timestamp_keys),
                                "description": t.description},
-                              schema=schema, partition_by=[PART_COL] if t.partitioned else None)
+                              schema=schema, partition_by=PART_COL if t.partitioned else None, partitions=t.parts)
+
+    def _versions(self, name: str) -> list[str]:
+        """Folders of the finished version rows, newest first."""
+        meta = f"{self._table_dir(name)}/meta"
+        return [f"{meta}/{v}" for v in reversed(tables.child_names(self.spark, meta)) if tables.child_names(self.spark, f"{meta}/{v}")]
+
+    def _load(self, name: str, folder: str) -> FeatureTable:
+        r = self.spark.read.schema(META_SCHEMA).json(folder).first()
+        return FeatureTable(name, _split(r.primary_keys), _split(r.timestamp_keys), r.description or "",
+                            StructType.fromJson(json.loads(r.schema)), r.path, r.parts or {})
+
+    def has_table(self, name: str) -> bool:
+        return bool(self._versions(name))
 
     def get_table(self, name: str) -> FeatureTable:
-        r = self.spark.read.schema(META_SCHEMA).json(f"{self._table_dir(name)}/meta/*").orderBy(F.desc("version")).first()
-        if r is None:
+        versions = self._versions(name)
+        if not versions:
             raise KeyError(f"no feature table {name}")
-        return FeatureTable(name, _split(r.primary_keys), _split(r.timestamp_keys), r.description or "",
-                            StructType.fromJson(json.loads(r.schema)), r.path)
+        return self._load(name, versions[0])
+
+    def unused_folders(self, name: str, keep: int = 1) -> list[str]:
+        """Data folders that none of the newest ``keep`` versions needs. Frames read from older versions still do."""
+        needed, known = set(), set()
+        for i, folder in enumerate(self._versions(name)):
+            t = self._load(name, folder)
+            (needed if i < keep else known).update(t.parts.values() if t.partitioned else [t.path])
+        return sorted(known - needed)
+
+    def publish(self, built: str, name: str) -> FeatureTable:
+        """Make the current rows of table ``built`` those of ``name`` at once, without copying them."""
+        t = replace(self.get_table(built), name=name)
+        self._write_meta(t)
+        return t
 
     def read_table(self, name: str) -> DataFrame:
         t = self.get_table(name)
         return self._read(t)
 
-    def _read(self, t: FeatureTable, dates: list | None = None, others: bool = False) -> DataFrame:
-        schema = t.schema
-        if t.partitioned:
-            schema = StructType(list(schema.fields)).add(PART_COL, "date")
-        df = self.spark.read.schema(schema).parquet(t.path)
-        if t.partitioned:
-            if dates is not None:
-                among = F.coalesce(F.col(PART_COL).isin(dates), F.lit(False))
-                df = df.where(~among if others else among)
-            df = df.drop(PART_COL)
-        return df.select(*[f.name for f in t.schema.fields])
+    def _read(self, t: FeatureTable, dates: set[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some dates of a time series."""
+        paths = [folder for date, folder in t.parts.items() if dates is None or date in dates] if t.partitioned else [t.path]
+        return self.spark.read.schema(t.schema).parquet(*paths) if paths else self.spark.createDataFrame([], t.schema)
 
     @staticmethod
     def check_keys(df: DataFrame, keys: Sequence[str]) -> None:
@@ -126,15 +150,15 @@ class FeatureStore:
         if r.dup and r.dup > 1:
             raise ValueError(f"repeated keys {list(keys)} in source rows")
 
-    def _partition_col(self, t: FeatureTable):
-        return F.to_date(F.col(t.timestamp_keys[0])).alias(PART_COL)
-
-    def _write(self, t: FeatureTable, df: DataFrame) -> FeatureTable:
-        """Write a new version of the table; files of earlier versions stay valid for frames that read them."""
+    def _write(self, t: FeatureTable, df: DataFrame, others: dict[str, str] | None = None) -> FeatureTable:
+        """Write a new version of the table; ``others`` are folders of dates that stay as they are."""
         t = replace(t, path=f"{self._table_dir(t.name)}/data/{uuid.uuid4().hex}")
         cols = [f.name for f in t.schema.fields]
         if t.partitioned:
-            df.select(*cols, self._partition_col(t)).repartition(PART_COL, t.primary_keys[0]).write.partitionBy(PART_COL).parquet(t.path)
+            date = F.to_date(F.col(t.timestamp_keys[0])).alias(PART_COL)
+            df.select(*cols, date).repartition(PART_COL, t.primary_keys[0]).write.partitionBy(PART_COL).parquet(t.path)
+            written = {n.partition("=")[2]: f"{t.path}/{n}" for n in tables.child_names(self.spark, t.path)}
+            t = replace(t, parts={**(others or {}), **written})
         else:
             df.select(*cols).write.parquet(t.path)
         self._write_meta(t)
@@ -181,9 +205,8 @@ class FeatureStore:
         schema = StructType(list(t.schema.fields) + new_fields)
         dates = None
         if t.partitioned:
-            dates = [r[0] for r in src.select(F.to_date(F.col(t.timestamp_keys[0]))).distinct().collect()]
+            dates = {str(r[0]) for r in src.select(F.to_date(F.col(t.timestamp_keys[0]))).distinct().collect()}
         stored = self._read(t, dates).withColumn("_old", F.lit(True))
-        others = None if dates is None else self._read(t, dates, others=True)
         source = src.withColumn("_new", F.lit(True))
         j = stored.alias("s").join(source.alias("n"), keys, "full")
         cols = []
@@ -197,11 +220,7 @@ class FeatureStore:
                 cols.append(F.col(f"n.{f.name}").cast(f.dataType).alias(f.name))
             else:
                 cols.append(F.col(f"s.{f.name}").cast(f.dataType).alias(f.name))
-        merged = j.select(*cols)
-        t = FeatureTable(t.name, t.primary_keys, t.timestamp_keys, t.description, schema, t.path)
-        if others is not None:
-            merged = merged.unionByName(others, allowMissingColumns=True)
-        return self._write(t, merged)
+        return self._write(replace(t, schema=schema), j.select(*cols), {d: folder for d, folder in t.parts.items() if d not in (dates or ())})
 
     def table_info(self, name: str) -> DataFrame:
         """One row: name, primary keys, timestamp keys, description and current row count."""
@@ -251,26 +270,27 @@ class FeatureStore:
         return f"{self.root}/models/{name}"
 
     def versions(self, name: str) -> list[int]:
-        try:
-            reg = self.spark.read.json(f"{self._model_dir(name)}/_registry")
-        except Exception as err:  # the registry folder does not exist yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        if "version" not in reg.columns:
-            return []
-        return sorted(int(r.version) for r in reg.select("version").collect())
+        """Versions that are complete, ascending."""
+        registry = f"{self._model_dir(name)}/registry"
+        return sorted(int(v) for v in tables.child_names(self.spark, registry) if tables.child_names(self.spark, f"{registry}/{v}"))
 
     def log_model(self, model, name: str, lookups: Sequence[FeatureLookup], label: str | None,
                   exclude_columns: Sequence[str] = (), output: dict | None = None) -> int:
-        """Save a fitted PipelineModel with its lookups; returns the new version (highest + 1)."""
-        existing = self.versions(name)
-        version = (max(existing) if existing else 0) + 1
-        model.write().overwrite().save(f"{self._model_dir(name)}/v{version}/model")
-        spec = {"lookups": [lk.to_json() for lk in lookups], "label": label,
+        """Save a fitted PipelineModel with its lookups; returns the new version (highest + 1).
+
+        Lookups that name no features get those that their tables have now, so columns added later
+        don't change what the model is given.
+        """
+        folder = self._model_dir(name)
+        version = 1 + max((int(v) for v in tables.child_names(self.spark, f"{folder}/claims")), default=0)
+        while not tables.claim(self.spark, f"{folder}/claims/{version}"):
+            version += 1
+        model.write().save(f"{folder}/v{version}")
+        fixed = [replace(lk, feature_names=tuple(self.resolve(lk)[1])) for lk in lookups]
+        spec = {"lookups": [lk.to_json() for lk in fixed], "label": label,
                 "exclude_columns": list(exclude_columns), "output": output or {}}
-        reg = self.spark.createDataFrame([(version, json.dumps(spec))], "version int, spec string")
-        reg.coalesce(1).write.mode("append").json(f"{self._model_dir(name)}/_registry")
+        registry = self.spark.createDataFrame([(version, json.dumps(spec))], MODEL_SCHEMA)
+        registry.coalesce(1).write.json(f"{folder}/registry/{version}")
         return version
 
     def load_model(self, name: str, version: int | None = None):
@@ -280,9 +300,8 @@ class FeatureStore:
         if not existing:
             raise KeyError(f"no model {name}")
         version = version or max(existing)
-        row = (self.spark.read.json(f"{self._model_dir(name)}/_registry")
-               .where(F.col("version") == version).first())
-        return PipelineModel.load(f"{self._model_dir(name)}/v{version}/model"), json.loads(row.spec), version
+        row = self.spark.read.schema(MODEL_SCHEMA).json(f"{self._model_dir(name)}/registry/{version}").first()
+        return PipelineModel.load(f"{self._model_dir(name)}/v{version}"), json.loads(row.spec), version
 
     def score_batch(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Fetch the packaged lookups' features for ``df`` and add the model's ``prediction``.

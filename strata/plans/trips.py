@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from strata.operators import models, windows
@@ -74,10 +74,10 @@ def feature_tables_union(store: FeatureStore) -> DataFrame:
     return p.unionByName(d, allowMissingColumns=True).select(*FEATURE_TABLE_COLUMNS)
 
 
-def build_feature_tables(store: FeatureStore, trip_rows: DataFrame) -> None:
-    store.create_table(PICKUP_TABLE, ["zip"], windows.pickup_features(trip_rows), timestamp_keys=["ts"],
+def build_feature_tables(store: FeatureStore, trip_rows: DataFrame, pickup: str = PICKUP_TABLE, dropoff: str = DROPOFF_TABLE) -> None:
+    store.create_table(pickup, ["zip"], windows.pickup_features(trip_rows), timestamp_keys=["ts"],
                        description="Mean fare and trip count per pick-up zip, 1-hour windows every 15 minutes")
-    store.create_table(DROPOFF_TABLE, ["zip"], windows.dropoff_features(trip_rows), timestamp_keys=["ts"],
+    store.create_table(dropoff, ["zip"], windows.dropoff_features(trip_rows), timestamp_keys=["ts"],
                        description="Trip count per drop-off zip, 30-minute windows, weekend flag of the window end")
 
 
@@ -91,7 +91,8 @@ def _fmt(t: datetime) -> str:
     return t.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def refresh_range(store: FeatureStore, trip_rows: DataFrame, start: datetime, end: datetime) -> None:
+def refresh_range(store: FeatureStore, trip_rows: DataFrame, start: datetime, end: datetime,
+                  pickup: str = PICKUP_TABLE, dropoff: str = DROPOFF_TABLE) -> None:
     """Recompute every window that holds a trip time in ``[start, end)`` and merge it by (zip, ts).
 
     Such windows end in ``(start, end + size)``; to make them complete the trips of
@@ -102,38 +103,39 @@ def refresh_range(store: FeatureStore, trip_rows: DataFrame, start: datetime, en
     p = windows.pickup_features(trip_rows, _fmt(start - hour), _fmt(end + hour))
     p = p.where((F.col("ts") > F.lit(_fmt(start)).cast("timestamp_ntz"))
                 & (F.col("ts") < F.lit(_fmt(end + hour)).cast("timestamp_ntz")))
-    store.write_table(PICKUP_TABLE, p, mode="merge")
+    store.write_table(pickup, p, mode="merge")
     d = windows.dropoff_features(trip_rows, _fmt(start - half), _fmt(end + half))
     d = d.where((F.col("ts") > F.lit(_fmt(start)).cast("timestamp_ntz"))
                 & (F.col("ts") < F.lit(_fmt(end + half)).cast("timestamp_ntz")))
-    store.write_table(DROPOFF_TABLE, d, mode="merge")
+    store.write_table(dropoff, d, mode="merge")
 
 
 def trip_feature_refresh(spark: SparkSession, data_dir: str, days_per_run: int = 7) -> DataFrame:
     """Start from empty tables and merge consecutive ranges of ``days_per_run`` days, one run each.
 
-    The ranges reach from the day of the first pick-up or drop-off to the last one.
+    The ranges reach from the day of the first pick-up or drop-off to the last one. The tables in use are
+    replaced when all ranges are merged.
     """
     store = store_for(spark, data_dir)
     rows = trips(spark, data_dir)
-    empty = rows.limit(0)
-    build_feature_tables(store, empty)
+    run = uuid.uuid4().hex[:12]
+    built = {name: f"{name}_{run}" for name in (PICKUP_TABLE, DROPOFF_TABLE)}
+    build_feature_tables(store, rows.limit(0), *built.values())
     span = rows.select(F.explode(F.array("tpep_pickup_datetime", "tpep_dropoff_datetime")).alias("t")).agg(
         F.min("t").alias("first"), F.max("t").alias("last")).first()
     start = span.first and span.first.replace(hour=0, minute=0, second=0, microsecond=0)
     while start and start <= span.last:
         end = start + timedelta(days=days_per_run)
-        refresh_range(store, rows, start, end)
+        refresh_range(store, rows, start, end, *built.values())
         start = end
+    for name, own in built.items():
+        store.publish(own, name)
     return feature_tables_union(store)
 
 
 def ensure_feature_tables(spark: SparkSession, data_dir: str) -> FeatureStore:
     store = store_for(spark, data_dir)
-    try:
-        store.get_table(PICKUP_TABLE)
-        store.get_table(DROPOFF_TABLE)
-    except AnalysisException:
+    if not (store.has_table(PICKUP_TABLE) and store.has_table(DROPOFF_TABLE)):
         build_feature_tables(store, trips(spark, data_dir))
     return store
 

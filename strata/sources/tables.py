@@ -73,18 +73,48 @@ def create_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The cluster's file system for ``path``, and the path as it knows it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, without hidden ones; none if there is no such folder."""
+    fs, target = _hadoop_path(spark, path)
+    if not fs.exists(target):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(target)]
+    return sorted(n for n in names if n[0] not in "_." or "=" in n)  # as Spark sees it
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; false if it exists already, so that of several jobs only one gets it."""
+    fs, target = _hadoop_path(spark, path)
+    if fs.exists(target):
+        return False
+    try:
+        fs.create(target, False).close()
+    except Exception as err:
+        if "already exists" in str(err):
+            return False
+        raise
+    return True
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    properties: Mapping[str, str] | None = None, replace: bool = True,
-                   schema: StructType | None = None, partition_by: list[str] | None = None) -> None:
+                   schema: StructType | None = None, partition_by: str | None = None,
+                   partitions: Mapping[str, str] | None = None) -> None:
     """Register (or re-point) a catalog table over files at ``path``.
 
-    With ``schema`` the columns are declared, so an empty folder can be registered too;
-    ``partition_by`` columns must be part of ``schema`` and their folders are recovered.
+    With ``schema`` the columns are declared, so an empty folder can be registered too. ``partition_by``
+    must be one of them; ``partitions`` then names the folder of each of its values, wherever it is.
     """
     cols = ""
     if schema is not None:
         cols = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
-    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     props = ""
     if properties:
         body = ", ".join(f"'{k}' = '{_sql_text(v)}'" for k, v in properties.items())
@@ -93,8 +123,9 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{parts} LOCATION '{path}'{props}")
-        if partition_by:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        if partitions:
+            each = " ".join(f"PARTITION (`{partition_by}` = '{value}') LOCATION '{folder}'" for value, folder in partitions.items())
+            spark.sql(f"ALTER TABLE {name} ADD {each}")
         spark.sql(f"REFRESH TABLE {name}")
 
 

@@ -76,3 +76,42 @@ def test_frames_survive_later_writes_and_jobs_share_a_table(spark, tmp_path):
         list(pool.map(rewrite, range(2, 8)))
         assert all(n == 1 for n in pool.map(lambda _: store.read_table("t").count(), range(4)))
     assert before.first().x == 1.0 and store.read_table("t").first().x >= 2.0
+
+
+def test_merge_writes_only_its_dates_and_publish_switches(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path), database="fs_parts")
+    series = spark.createDataFrame([(1, datetime(2026, 1, d, 1), d) for d in range(1, 10)], "zip int, ts timestamp_ntz, v int")
+    first = store.create_table("ts", ["zip"], series, timestamp_keys=["ts"])
+    second = store.write_table("ts", spark.createDataFrame([(1, datetime(2026, 1, 4, 1), 40, "x")], "zip int, ts timestamp_ntz, v int, more string"))
+    changed = {d for d, folder in second.parts.items() if first.parts.get(d) != folder}
+    assert changed == {"2026-01-04"} and len(second.parts) == 9
+    assert store.unused_folders("ts") == [first.parts["2026-01-04"]] and store.unused_folders("ts", keep=2) == []
+    assert {(r.v, r.more) for r in store.read_table("ts").collect()} == {(d, None) for d in range(1, 10) if d != 4} | {(40, "x")}
+    assert spark.table("fs_parts.ts").count() == 9
+    store.create_table("next", ["zip"], series.limit(0), timestamp_keys=["ts"])
+    assert store.read_table("next").count() == 0
+    store.publish("next", "ts")
+    assert store.read_table("ts").count() == 0 and store.get_table("ts").name == "ts"
+
+
+def test_models_keep_their_columns_and_get_their_own_versions(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.regression import LinearRegression
+
+    from strata.operators import models
+    from strata.operators.joins import FeatureLookup
+
+    store = FeatureStore(spark, str(tmp_path), database="fs_models")
+    rows = spark.createDataFrame([(i, float(i % 5)) for i in range(40)], "k long, x double")
+    store.create_table("t", ["k"], rows)
+    base = rows.selectExpr("k", "x * 2 AS y")
+    lookups = [FeatureLookup("t", ("k",))]
+    assert store.versions("m") == []
+    model = models.fit_pipeline(store.create_training_set(base, lookups, "y"), ["x"], [], LinearRegression(labelCol="y"))
+    with ThreadPoolExecutor(4) as pool:
+        assert sorted(pool.map(lambda _: store.log_model(model, "m", lookups, "y"), range(4))) == [1, 2, 3, 4]
+    assert store.versions("m") == [1, 2, 3, 4]
+    store.write_table("t", rows.selectExpr("k", "x + 1 AS later"))
+    scored = store.score_batch("m", base.select("k"))
+    assert scored.columns == ["k", "x", "prediction"] and scored.count() == 40
