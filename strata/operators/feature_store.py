@@ -39,7 +39,7 @@ from strata.session import checkpoint, store_root
 from strata.sources import tables
 
 PART_COL = "_part_date"
-META_SCHEMA = "version long, path string, parts map<string,string>, primary_keys string, timestamp_keys string, description string, schema string"
+META_SCHEMA = "version long, path string, parts map<string,string>, merged map<string,long>, primary_keys string, timestamp_keys string, description string, schema string"
 MODEL_SCHEMA = "version int, spec string"
 
 
@@ -56,6 +56,7 @@ class FeatureTable:
     schema: StructType
     path: str
     parts: dict[str, str] = field(default_factory=dict)  # of a time series: the folder of each date
+    merged: dict[str, int] = field(default_factory=dict)  # the last batch of each stream that is in the table
 
     @property
     def all_keys(self) -> list[str]:
@@ -85,7 +86,7 @@ class FeatureStore:
     def _write_meta(self, t: FeatureTable) -> None:
         """Make ``t`` the current version: readers take the newest of these rows, each in a folder of its own."""
         version = time.time_ns()
-        row = [(version, t.path, t.parts, ",".join(t.primary_keys), ",".join(t.timestamp_keys), t.description, t.schema.json())]
+        row = [(version, t.path, t.parts, t.merged, ",".join(t.primary_keys), ",".join(t.timestamp_keys), t.description, t.schema.json())]
         meta = self.spark.createDataFrame(row, META_SCHEMA)
         meta.coalesce(1).write.json(f"{self._table_dir(t.name)}/meta/{version}-{uuid.uuid4().hex}")
         tables.create_database(self.spark, self.database)
@@ -103,7 +104,7 @@ class FeatureStore:
     def _load(self, name: str, folder: str) -> FeatureTable:
         r = self.spark.read.schema(META_SCHEMA).json(folder).first()
         return FeatureTable(name, _split(r.primary_keys), _split(r.timestamp_keys), r.description or "",
-                            StructType.fromJson(json.loads(r.schema)), r.path, r.parts or {})
+                            StructType.fromJson(json.loads(r.schema)), r.path, r.parts or {}, r.merged or {})
 
     def has_table(self, name: str) -> bool:
         return bool(self._versions(name))
@@ -180,9 +181,17 @@ class FeatureStore:
         self.check_keys(rows, t.all_keys)
         return self._write(t, rows)
 
-    def write_table(self, name: str, df: DataFrame, mode: str = "merge") -> FeatureTable:
-        """Merge (upsert by key) or overwrite; a merge with new columns adds them to the table."""
+    def write_table(self, name: str, df: DataFrame, mode: str = "merge", batch: tuple[str, int] | None = None) -> FeatureTable:
+        """Merge (upsert by key) or overwrite; a merge with new columns adds them to the table.
+
+        ``batch`` is a stream's name and the number of one of its batches. The new version records it, and
+        a batch that is not after the recorded one is left out.
+        """
         t = self.get_table(name)
+        if batch:
+            if batch[1] <= t.merged.get(batch[0], -1):
+                return t
+            t = replace(t, merged={**t.merged, batch[0]: batch[1]})
         self.check_keys(df, t.all_keys)
         if mode == "overwrite":
             return self._overwrite(t, df)
@@ -196,8 +205,7 @@ class FeatureStore:
         schema = StructType(list(t.schema.fields) + extra)
         aligned = df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns
                               else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-        t = FeatureTable(t.name, t.primary_keys, t.timestamp_keys, t.description, schema, t.path)
-        return self._write(t, aligned)
+        return self._write(replace(t, schema=schema), aligned)
 
     def _merge(self, t: FeatureTable, src: DataFrame) -> FeatureTable:
         keys = t.all_keys

@@ -6,9 +6,11 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duckdb_rows
 from datafolder import data_root
+from strata.operators.feature_store import FeatureStore
 from strata.operators.joins import point_in_time_lookup
 from strata.plans import trips
 from strata.streaming import trip_stream
@@ -38,22 +40,33 @@ def test_refresh_equals_build_and_rerun_changes_nothing(spark, small_dir):
     assert_same(trips.feature_tables_union(store), trips.TRIP_FEATURE_TABLES_SQL, small_dir)
 
 
-def test_stream_equals_batch_and_restart_does_not_double_count(spark, small_dir, tmp_path):
-    assert_same(trip_stream.trip_feature_stream_upsert(spark, small_dir), trips.PICKUP_WINDOW_FEATURES_SQL,
-                small_dir)
-    store = trips.store_for(spark, small_dir)
+def test_stream_takes_files_in_any_order_and_counts_a_replayed_batch_once(spark, small_dir, tmp_path):
+    assert_same(trip_stream.trip_feature_stream_upsert(spark, small_dir), trips.PICKUP_WINDOW_FEATURES_SQL, small_dir)
+    store = FeatureStore(spark, str(tmp_path / "store"), database="fs_stream")
+    landing, ckpt = tmp_path / "landing", tmp_path / "ckpt"
+    trip_stream.create_pickup_table(store, "p")
     rows = trips.trips(spark, small_dir)
-    store.create_table(trips.PICKUP_TABLE, ["zip"], trips.windows.pickup_features(rows.limit(0)),
-                       timestamp_keys=["ts"])
-    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    first = rows.where("received_at < TIMESTAMP_NTZ '2026-03-01 00:00:00'")
-    trip_stream.land_in_arrival_order(first, landing, files=3)
-    trip_stream.run_pickup_stream(spark, store, landing, ckpt)
-    # Same checkpoint: the first files are not read again, only the new ones.
-    trip_stream.land_in_arrival_order(rows.where("received_at >= TIMESTAMP_NTZ '2026-03-01 00:00:00'"), landing,
-                                      files=3)
-    trip_stream.run_pickup_stream(spark, store, landing, ckpt)
-    assert_same(store.read_table(trips.PICKUP_TABLE), trips.PICKUP_WINDOW_FEATURES_SQL, small_dir)
+    run = lambda **how: trip_stream.run_pickup_stream(spark, store, str(landing), str(ckpt), table="p", files_per_batch=2, **how)
+    shuffled = rows.withColumn("_part", F.pmod(F.xxhash64("trip_id", "received_at"), F.lit(2)))
+    shuffled.where("_part = 1").drop("_part").repartition(3).write.parquet(str(landing))
+    run()
+    last = max(int(p.name) for p in (ckpt / "commits").iterdir() if p.name.isdigit())
+    (ckpt / "commits" / str(last)).unlink()  # as if the job had stopped before it could note the batch
+    (ckpt / "commits" / f".{last}.crc").unlink(missing_ok=True)
+    run()
+    shuffled.where("_part = 0").drop("_part").repartition(3).write.mode("append").parquet(str(landing))
+    run()
+    assert_same(store.read_table("p"), trips.PICKUP_WINDOW_FEATURES_SQL, small_dir)
+
+
+def test_stream_may_leave_out_late_trips(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path / "store"), database="fs_late")
+    trip_stream.create_pickup_table(store, "p")
+    merge = trip_stream.merge_trips(store, "p", "s", lateness="1 day")
+    trip = lambda day: spark.sql(f"SELECT 1L AS trip_id, TIMESTAMP_NTZ '2026-02-{day} 10:05:00' AS tpep_pickup_datetime, 5D AS fare_amount, 7 AS pickup_zip")
+    for batch, day in enumerate(["10", "12", "11", "03"]):
+        merge(trip(day), batch)
+    assert {r.ts.day for r in store.read_table("p").collect()} == {10, 11, 12}
 
 
 def test_point_in_time_edges(spark):
