@@ -41,33 +41,38 @@ def adjust_transactions(lines: DataFrame) -> DataFrame:
     )
 
 
-def targeted_products(campaigns: DataFrame, members: DataFrame, coupons: DataFrame,
-                      salt_buckets: int = 8) -> DataFrame:
+def targeted_products(campaigns: DataFrame, members: DataFrame, coupons: DataFrame, members_per_task: int = 10_000) -> DataFrame:
     """Distinct (household_id, product_id) pairs linked through a campaign the household received.
 
-    Campaigns are few, so a join on campaign_id alone would leave most tasks idle and
-    put a large campaign in one task. Members are spread over ``salt_buckets`` salts by
-    household and the (deduplicated) coupon side is copied once per salt.
+    Campaigns are few, so a join on campaign_id alone would leave most tasks idle and put a large campaign in
+    one task. The members of a campaign are spread by household over as many salts as their number asks for,
+    and its products are copied once per salt.
     """
     known = campaigns.select("campaign_id").distinct()
-    m = (members.select("campaign_id", "household_id").distinct()
-         .join(known, "campaign_id", "left_semi")
-         .withColumn("_salt", F.pmod(F.xxhash64("household_id"), F.lit(salt_buckets))))
-    c = (coupons.select("campaign_id", "product_id").distinct()
-         .join(known, "campaign_id", "left_semi")
-         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>"))))
+    m = members.select("campaign_id", "household_id").distinct().join(known, "campaign_id", "left_semi")
+    salts = m.groupBy("campaign_id").agg(F.ceil(F.count("*") / members_per_task).alias("_salts"))
+    m = m.join(salts, "campaign_id").withColumn("_salt", F.pmod(F.xxhash64("household_id"), "_salts")).drop("_salts")
+    c = (coupons.select("campaign_id", "product_id").distinct().join(salts, "campaign_id")
+         .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))).drop("_salts"))
     return m.join(c, ["campaign_id", "_salt"]).select("household_id", "product_id").distinct()
 
 
-def promotion_lines(adjusted: DataFrame, products: DataFrame, targeted: DataFrame) -> DataFrame:
-    """Adjusted lines of known products with five 0/1 promotion flags and the list amount."""
-    prod = products.select("product_id", (F.col("brand") == F.lit("Private")).alias("_private"))
-    tgt = targeted.select("household_id", "product_id", F.lit(1).alias("_targeted"))
+def promotion_lines(adjusted: DataFrame, products: DataFrame, campaigns: DataFrame, members: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Adjusted lines of known products with five 0/1 promotion flags and the list amount.
+
+    A line is targeted when a campaign that the household received covers the product. Each household and each
+    product brings the set of its campaigns to the line, so the pairs of both are never made.
+    """
+    known = campaigns.select("campaign_id").distinct()
+    sets = lambda table, key, name: (table.join(known, "campaign_id", "left_semi").where(F.col(key).isNotNull())
+                                     .groupBy(key).agg(F.collect_set("campaign_id").alias(name)))
+    prod = products.select("product_id", (F.col("brand") == F.lit("Private")).alias("_private")).join(sets(coupons, "product_id", "_covering"), "product_id", "left")
+    targeted = F.coalesce(F.arrays_overlap("_covering", "_received"), F.lit(False))
     return (adjusted.join(prod, "product_id", "inner")
-            .join(tgt, ["household_id", "product_id"], "left")
+            .join(sets(members, "household_id", "_received"), "household_id", "left")
             .select(
                 "household_id", "day", "basket_id", "product_id",
-                F.coalesce(F.col("_targeted"), F.lit(0)).alias("campaign_targeted"),
+                targeted.cast("int").alias("campaign_targeted"),
                 F.when(F.col("_private"), 1).otherwise(0).alias("private_label"),
                 F.when(F.col("instore_discount") > 0, 1).otherwise(0).alias("instore_discount_applied"),
                 F.when(F.col("campaign_coupon_discount") > 0, 1).otherwise(0).alias("campaign_coupon_redemption"),
@@ -76,6 +81,38 @@ def promotion_lines(adjusted: DataFrame, products: DataFrame, targeted: DataFram
             ))
 
 
+def campaign_response(adjusted: DataFrame, campaigns: DataFrame, members: DataFrame, coupons: DataFrame, days: int = 7) -> DataFrame:
+    """Buyers, coupon users and list amount of each campaign, for households that were mailed and others.
+
+    Campaign periods are indexed by product and span of ``days`` days. Purchases, summed per household, product
+    and day, look up the campaigns that are open on their day, so a product that everybody buys is spread over
+    its spans. A purchase counts for every campaign it fits.
+    """
+    period = ["campaign_id", "start_day", "end_day"]
+    covered = coupons.select("campaign_id", "product_id").distinct()
+    span = lambda day: F.floor(F.col(day) / days)
+    index = (campaigns.select(*period).distinct().where("start_day <= end_day").join(covered, "campaign_id")
+             .withColumn("_span", F.explode(F.sequence(span("start_day"), span("end_day"))))
+             .groupBy("product_id", "_span").agg(F.collect_list(F.struct(*period)).alias("_open")))
+    bought = adjusted.where("day IS NOT NULL").groupBy("household_id", "product_id", "day").agg(
+        F.sum("amount_list").alias("amount"), F.max(F.col("campaign_coupon_discount") > 0).alias("coupon"))
+    fitting = F.filter("_open", lambda c: (c.start_day <= F.col("day")) & (F.col("day") <= c.end_day))
+    buyers = (bought.withColumn("_span", span("day")).join(index, ["product_id", "_span"])
+              .select("household_id", "amount", "coupon", F.inline(fitting))
+              .groupBy(*period, "household_id").agg(F.sum("amount").alias("amount"), F.max("coupon").alias("coupon")))
+    mailed = members.select("campaign_id", "household_id").where("household_id IS NOT NULL").distinct().withColumn("_mailed", F.lit(True))
+    response = buyers.join(mailed, ["campaign_id", "household_id"], "left").groupBy(*period).agg(
+        F.count_if("_mailed").alias("mailed_buyers"), F.count_if(F.col("_mailed") & F.col("coupon")).alias("coupon_users"),
+        F.sum(F.when(F.col("_mailed"), F.col("amount"))).alias("amount_list"),
+        F.count(F.when(F.col("_mailed").isNull(), F.col("household_id"))).alias("not_mailed_buyers"))
+    shoppers = adjusted.select("household_id").where("household_id IS NOT NULL").distinct().withColumn("_shops", F.lit(True))
+    sizes = mailed.join(shoppers, "household_id", "left").groupBy("campaign_id").agg(F.count("*").alias("mailed"), F.count("_shops").alias("_mailed_shoppers"))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)
+    return campaigns.select(*period).join(sizes, "campaign_id", "left").join(response, period, "left").select(
+        "campaign_id", count("mailed"), count("mailed_buyers"), count("coupon_users"), F.coalesce("amount_list", F.lit(0.0)).alias("amount_list"),
+        (F.lit(shoppers.count()) - F.coalesce("_mailed_shoppers", F.lit(0))).alias("not_mailed"), count("not_mailed_buyers"))
+
+
 PROMOTION_FLAG_COLUMNS = ["campaign_targeted", "private_label", "instore_discount_applied",
                           "campaign_coupon_redemption", "manuf_coupon_redemption"]
 

@@ -45,24 +45,34 @@ def targeted_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = promotions.promotion_lines(promotions.adjust_transactions(raw(spark, data_dir, "basket_lines")),
-                                       raw(spark, data_dir, "products"), targeted_products(spark, data_dir))
-    return lines.drop("amount_list")
+    return _promotion_lines(spark, data_dir).drop("amount_list")
 
 
-def _promotion_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return promotions.promotion_lines(promotions.adjust_transactions(raw(spark, data_dir, "basket_lines")),
-                                      raw(spark, data_dir, "products"), targeted_products(spark, data_dir))
+def _promotion_lines(spark: SparkSession, data_dir: str, first_day: int | None = None, last_day: int | None = None) -> DataFrame:
+    """Flagged purchase lines, of all time or of a period; a line without day lies outside every period."""
+    lines = raw(spark, data_dir, "basket_lines")
+    if first_day is not None:
+        lines = lines.where(F.col("day") >= first_day)
+    if last_day is not None:
+        lines = lines.where(F.col("day") <= last_day)
+    others = [raw(spark, data_dir, name) for name in ("products", "campaigns", "campaign_members", "coupons")]
+    return promotions.promotion_lines(promotions.adjust_transactions(lines), *others)
+
 
+def campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How households bought a campaign's products and used its coupons while it ran, mailed or not."""
+    others = [raw(spark, data_dir, name) for name in ("campaigns", "campaign_members", "coupons")]
+    return promotions.campaign_response(promotions.adjust_transactions(raw(spark, data_dir, "basket_lines")), *others)
 
-def household_promotion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def household_promotion_metrics(spark: SparkSession, data_dir: str, first_day: int | None = None, last_day: int | None = None) -> DataFrame:
     """28 metrics per household: purchase days and list amount, overall and per promotion combination."""
-    return promotions.household_metrics(_promotion_lines(spark, data_dir))
+    return promotions.household_metrics(_promotion_lines(spark, data_dir, first_day, last_day))
 
 
-def household_promotion_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_promotion_features(spark: SparkSession, data_dir: str, first_day: int | None = None, last_day: int | None = None) -> DataFrame:
     """35 features per household: 10 presence flags and 25 shares."""
-    return promotions.household_features(household_promotion_metrics(spark, data_dir))
+    return promotions.household_features(household_promotion_metrics(spark, data_dir, first_day, last_day))
 
 
 def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +134,37 @@ def household_theils_u(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Expected results as SQL (DuckDB dialect) over the raw tables, used by the tests.
 
+PROMOTION_FLAGS_SQL = """
+SELECT l.household_id, l.day, l.basket_id, l.product_id,
+  CAST(EXISTS (FROM campaigns a JOIN campaign_members m USING (campaign_id) JOIN coupons c USING (campaign_id)
+               WHERE m.household_id = l.household_id AND c.product_id = l.product_id) AS INTEGER) AS campaign_targeted,
+  CAST(COALESCE(p.brand = 'Private', FALSE) AS INTEGER) AS private_label,
+  CAST(COALESCE(discount_amount, 0) < 0 AS INTEGER) AS instore_discount_applied,
+  CAST(COALESCE(coupon_discount_match, 0) = 0 AND COALESCE(coupon_discount, 0) < 0 AS INTEGER) AS campaign_coupon_redemption,
+  CAST(COALESCE(coupon_discount_match, 0) <> 0 AND COALESCE(coupon_discount, 0) < 0 AS INTEGER) AS manuf_coupon_redemption
+FROM basket_lines l JOIN products p USING (product_id)
+"""
+
+CAMPAIGN_RESPONSE_SQL = """
+WITH lines AS (
+  SELECT household_id, product_id, day, COALESCE(coupon_discount_match, 0) = 0 AND COALESCE(coupon_discount, 0) < 0 AS coupon,
+    COALESCE(CAST(sales_amount AS DOUBLE) - discount_amount - coupon_discount - coupon_discount_match, 0) AS amount
+  FROM basket_lines),
+hits AS (
+  SELECT a.campaign_id, l.*, l.household_id IN (SELECT m.household_id FROM campaign_members m WHERE m.campaign_id = a.campaign_id) AS mailed
+  FROM campaigns a JOIN lines l ON l.day BETWEEN a.start_day AND a.end_day
+  WHERE l.product_id IN (SELECT c.product_id FROM coupons c WHERE c.campaign_id = a.campaign_id))
+SELECT a.campaign_id,
+  (SELECT COUNT(DISTINCT household_id) FROM campaign_members m WHERE m.campaign_id = a.campaign_id) AS mailed,
+  (SELECT COUNT(DISTINCT household_id) FROM hits h WHERE h.campaign_id = a.campaign_id AND mailed) AS mailed_buyers,
+  (SELECT COUNT(DISTINCT household_id) FROM hits h WHERE h.campaign_id = a.campaign_id AND mailed AND coupon) AS coupon_users,
+  COALESCE((SELECT SUM(amount) FROM hits h WHERE h.campaign_id = a.campaign_id AND mailed), 0) AS amount_list,
+  (SELECT COUNT(DISTINCT household_id) FROM basket_lines) - (SELECT COUNT(DISTINCT household_id) FROM campaign_members m
+    WHERE m.campaign_id = a.campaign_id AND household_id IN (SELECT household_id FROM basket_lines)) AS not_mailed,
+  (SELECT COUNT(DISTINCT household_id) FROM hits h WHERE h.campaign_id = a.campaign_id AND NOT mailed) AS not_mailed_buyers
+FROM campaigns a
+"""
+
 TARGETED_PRODUCTS_SQL = """
 SELECT DISTINCT m.household_id, c.product_id
 FROM campaigns a

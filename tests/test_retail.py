@@ -12,6 +12,8 @@ from strata.plans import retail
 
 CASES = [
     ("targeted_products", retail.targeted_products, retail.TARGETED_PRODUCTS_SQL),
+    ("promotion_flags", retail.promotion_flags, retail.PROMOTION_FLAGS_SQL),
+    ("campaign_response", retail.campaign_response, retail.CAMPAIGN_RESPONSE_SQL),
     ("activity_span", retail.activity_span, retail.ACTIVITY_SPAN_SQL),
     ("household_key_overlap", retail.household_key_overlap, retail.HOUSEHOLD_KEY_OVERLAP_SQL),
     ("household_key_coverage", retail.household_key_coverage, retail.HOUSEHOLD_KEY_COVERAGE_SQL),
@@ -81,3 +83,17 @@ def test_household_metrics_of_a_small_shop(spark, small_shop):
     assert (one.amount_list_with_private_label, two.amount_list_with_private_label) == (4.0, 0.0)
     top = retail.top_households_by_list_amount(spark, small_shop, k=1).collect()
     assert [r.household_id for r in top] == [1]
+
+
+def test_campaign_response_of_a_small_shop(spark, small_shop):
+    assert [tuple(r) for r in retail.campaign_response(spark, small_shop).collect()] == [(1, 1, 1, 1, 10.0, 1, 1)]
+
+
+def test_shares_of_a_small_shop(spark, small_shop):
+    one, two = sorted(retail.household_promotion_features(spark, small_shop).collect())
+    assert (one.has_pdates_campaign_targeted, one.pdates_campaign_targeted, one.amount_list_with_campaign_targeted) == (1, 1.0, 10 / 14)
+    assert (two.has_pdates_campaign_targeted, two.pdates_campaign_targeted, two.amount_list_with_campaign_targeted) == (0, None, None)
+    assert (one.pdates_private_label, one.amount_list_with_private_label, two.pdates_private_label) == (0.5, 4 / 14, 0.0)
+    assert (one.has_pdates_manuf_coupon_redemptions, two.pdates_manuf_coupon_redemptions) == (0, 1.0)
+    recent = retail.household_promotion_features(spark, small_shop, first_day=2, last_day=2).collect()
+    assert [(r.household_id, r.amount_list_with_campaign_coupon_redemptions) for r in recent] == [(1, 1.0)]
