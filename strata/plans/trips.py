@@ -152,19 +152,23 @@ FARE_FEATURES = ["trip_distance", "pickup_zip", "dropoff_zip", "mean_fare_window
                  "count_trips_window_1h_pickup_zip", "count_trips_window_30m_dropoff_zip", "dropoff_is_weekend"]
 
 
+def fare_rows(store: FeatureStore, trip_rows: DataFrame, lookups: list[FeatureLookup], test_share: float, seed: int) -> DataFrame:
+    """Training rows with a known fare; ``_test`` marks the share held out by trip."""
+    rows = store.create_training_set(trip_rows, lookups, "fare_amount", exclude_columns=[*TRIP_TIMES, "received_at"])
+    return rows.where(F.col("fare_amount").isNotNull()).withColumn("_test", hash_uniform(F.col("trip_id"), seed) < F.lit(test_share))
+
+
 def train_fare_model(spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = 42,
                      rounds: int = 100, depth: int = 5) -> DataFrame:
     store = store_for(spark, data_dir)
     build_feature_tables(store, trips(spark, data_dir))
-    ts = store.create_training_set(trips(spark, data_dir), LOOKUPS, "fare_amount",
-                                   exclude_columns=[*TRIP_TIMES, "received_at"])
-    labelled = checkpoint(ts.where(F.col("fare_amount").isNotNull())
-                          .withColumn("_test", hash_uniform(F.col("trip_id"), seed) < F.lit(test_share)))
+    labelled = checkpoint(fare_rows(store, trips(spark, data_dir), LOOKUPS, test_share, seed))
     train, test = labelled.where(~F.col("_test")), labelled.where(F.col("_test"))
     est = GBTRegressor(labelCol="fare_amount", featuresCol="features", maxIter=rounds, maxDepth=depth, seed=seed)
     model = models.fit_pipeline(train, FARE_FEATURES, [], est)
     version = store.log_model(model, FARE_MODEL, LOOKUPS, "fare_amount", [*TRIP_TIMES, "received_at"],
-                              {"kind": "regression"})
+                              {"kind": "regression", "test_share": test_share, "seed": seed})
+    package_banded_model(store, version)
     m = models.regression_metrics(model.transform(test), "fare_amount", "prediction").first()
     rows_train = train.count()
     return spark.createDataFrame([(rows_train, m.rows, m.rmse, m.r2, version)],
@@ -177,7 +181,7 @@ def trip_fare_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ensure_model(spark: SparkSession, data_dir: str) -> FeatureStore:
     store = ensure_feature_tables(spark, data_dir)
-    if not store.versions(FARE_MODEL):
+    if not (store.versions(FARE_MODEL) and store.versions(BANDED_MODEL)):
         train_fare_model(spark, data_dir).collect()
     return store
 
@@ -189,6 +193,16 @@ def trip_fare_score_batch(spark: SparkSession, data_dir: str, version: int | Non
     return store.score_batch(FARE_MODEL, base, version)
 
 
+def trip_fare_feature_importance(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """How much worse the saved fare model gets on its test trips when one feature tells it nothing."""
+    store = _ensure_model(spark, data_dir)
+    model, spec, _ = store.load_model(FARE_MODEL, version)
+    lookups = [FeatureLookup.from_json(x) for x in spec["lookups"]]
+    test = fare_rows(store, trips(spark, data_dir), lookups, spec["output"]["test_share"], spec["output"]["seed"]).where("_test").drop("_test")
+    found = models.feature_importance(model, test, FARE_FEATURES, "fare_amount")
+    return spark.createDataFrame(found, "feature string, rmse double, rmse_shuffled double, importance double, rank int")
+
+
 BANDED_MODEL = "taxi_fare_regressor_banded"
 # Post-processing packaged after the fare model: cents, half away from zero, and a band label.
 BAND_STEP = ("SELECT *, ROUND(prediction, 2) AS prediction_rounded, "
@@ -208,9 +222,8 @@ def package_banded_model(store: FeatureStore, version: int | None = None) -> int
 def trip_fare_score_banded(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Score trips with the fare model packaged together with its rounding and banding step."""
     store = _ensure_model(spark, data_dir)
-    banded = package_banded_model(store, version)
     base = trips(spark, data_dir).drop("fare_amount", "received_at")
-    scored = store.score_batch(BANDED_MODEL, base, banded)
+    scored = store.score_batch(BANDED_MODEL, base, version)
     return scored.select("trip_id", "prediction", "prediction_rounded", "fare_band")
 
 

@@ -87,8 +87,44 @@ def test_churn_search_and_history(spark, sf_dir):
     acc = (j.prediction == j.Churn).mean()
     majority = max(j.Churn.mean(), 1 - j.Churn.mean())
     assert acc >= 0.75 and acc > majority
-    hist = churn.models.read_trial_history(spark, churn.trial_log_path(spark, sf_dir), 1e9).toPandas()
+    hist = churn.trial_history(spark, sf_dir, 1e9).toPandas()
     assert len(hist) == 4 and (hist.best_loss.diff().dropna() <= 1e-12).all()
+    ranked = churn.churn_score_customers(spark, sf_dir).toPandas().sort_values("risk_rank")
+    _, stay = duckdb_rows("SELECT customerID FROM telco_customers WHERE Churn = 'No'", sf_dir)
+    assert sorted(ranked.customerID) == sorted(x for x, in stay) and list(ranked.risk_rank) == list(range(1, len(stay) + 1))
+    assert list(zip(-ranked.score, ranked.customerID)) == sorted(zip(-ranked.score, ranked.customerID)) and ranked.score.between(0, 1).all()
+    both = ranked.merge(out, on="customerID")
+    assert len(both) and (both.score_x - both.score_y).abs().max() < 1e-12
+    # A customer's score is its own: alone, with another answer to whether it left, and with a contract nobody else has.
+    model = churn.store_for(spark, sf_dir).load_model(churn.CHURN_MODEL)[0]
+    one = churn.customers(spark, sf_dir).where(F.col("customerID") == ranked.customerID.iloc[0])
+    again = [model.transform(x).select(models.probability_of_one()).first()[0] for x in (one, one.withColumn("Churn", F.lit("Yes")), one.drop("Churn"))]
+    assert set(again) == {ranked.score.iloc[0]}
+    assert 0 <= model.transform(one.withColumn("Contract", F.lit("Other"))).select(models.probability_of_one()).first()[0] <= 1
+
+
+def test_search_grows_its_samples_and_steps_from_the_best(spark):
+    rows = spark.range(4000).selectExpr("id", "rand(1) AS a", "rand(2) AS b").selectExpr("a", "b", "CAST(a * a + b > 0.8 AS INT) AS y").repartition(4)
+    train, valid = rows.where("a < 0.9"), rows.where("b < 0.5")
+    found = models.model_search(train, valid, "y", ["a", "b"], [], 1e9, 9, ("tree",), first_sample=500)
+    sizes = [t["sample_size"] for t in found.trials]
+    assert sizes[:2] == [500, 500] and sizes == sorted(sizes) and sizes[-1] == train.count()
+    depths = [t["config"]["maxDepth"] for t in found.trials if t["sample_size"] == train.count()]
+    assert len(depths) == len(set(depths)) > 2 and found.best_loss == min(t["validation_loss"] for t in found.trials)
+
+
+def test_importance_of_used_and_unused_features(spark):
+    from pyspark.ml.regression import LinearRegression
+
+    rows = spark.range(3000).selectExpr("CAST(id % 97 AS DOUBLE) AS strong", "CAST(id % 11 AS INT) AS weak", "IF(id % 3 = 0, NULL, id % 5) AS unused", "id")
+    rows = rows.selectExpr("*", "3 * strong + weak AS y").drop("id")
+    model = models.fit_pipeline(rows, ["strong", "weak"], [], LinearRegression(labelCol="y"))
+    found = models.feature_importance(model, rows.unionAll(rows.limit(5)), ["unused", "weak", "strong"], "y")
+    assert found == models.feature_importance(model, rows.unionAll(rows.limit(5)).repartition(7), ["unused", "weak", "strong"], "y")
+    assert [(f[0], f[4]) for f in found] == [("strong", 1), ("weak", 2), ("unused", 3)]
+    # Dealing a feature anew doubles its variance in the error.
+    assert abs(found[0][3] / (3 * 28 * 2 ** 0.5) - 1) < 0.05 and abs(found[1][3] / (10 ** 0.5 * 2 ** 0.5) - 1) < 0.05 and found[2][3] == 0
+    assert models.feature_importance(model, rows.limit(0), ["weak"], "y") == []
 
 
 def test_trial_history_skips_other_lines(spark, tmp_path):

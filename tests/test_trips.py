@@ -132,3 +132,8 @@ def test_fare_model_train_and_score(spark, sf_dir):
     for r in banded:
         want = "$0 - $9.99" if r.prediction < 10 else ("$10 - $19.99" if r.prediction < 20 else " > $20")
         assert r.fare_band == want and abs(r.prediction_rounded - r.prediction) <= 0.005 + 1e-9
+    importance = trips.trip_fare_feature_importance(spark, sf_dir)
+    rows = importance.collect()
+    assert rows == importance.collect() == trips.trip_fare_feature_importance(spark, sf_dir).collect()
+    assert rows[0].feature == "trip_distance" and sorted(r.feature for r in rows) == sorted(trips.FARE_FEATURES)
+    assert all(abs(r.rmse - m.rmse) < 1e-9 and r.importance == r.rmse_shuffled - r.rmse for r in rows)
