@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.operators.joins import FeatureLookup, keyed_lookup, point_in_time_lookup
-from strata.session import checkpoint, store_root
+from strata.session import store_root
 from strata.sources import tables
 
 PART_COL = "_part_date"
@@ -338,11 +338,11 @@ def update_matched(spark: SparkSession, table: str, path: str, source: DataFrame
     """Add ``column`` to a stored table if missing and set it on rows whose key matches ``source``.
 
     Never inserts: source keys absent from the table add no rows. Unmatched rows keep
-    their value (NULL for a new column). Source keys must be present and unique. The
-    updated rows are checkpointed before they replace the stored files.
+    their value (NULL for a new column). Source keys must be present and unique. The updated
+    rows go to a new folder beside ``path``, so frames that read the table before stay valid.
     """
     FeatureStore.check_keys(source, [key])
-    stored = spark.read.parquet(path)
+    stored = spark.table(table)
     src = source.select(F.col(key).alias("_uk"), F.col(column).alias("_uv"), F.lit(True).alias("_hit"))
     joined = stored.join(src, stored[key] == src["_uk"], "left")
     new_type = source.schema[column].dataType
@@ -352,6 +352,5 @@ def update_matched(spark: SparkSession, table: str, path: str, source: DataFrame
     cols = [F.col(c) for c in stored.columns if c != column] + [value.cast(new_type).alias(column)]
     if column in stored.columns:
         cols = [value.cast(new_type).alias(c) if c == column else F.col(c) for c in stored.columns]
-    updated = checkpoint(joined.select(*cols))
-    tables.save_table(spark, updated, table, path)
+    tables.replace_table(spark, joined.select(*cols), table, path)
     return spark.table(table)

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from strata.operators.quantiles import count_values, exact_quantiles
 from strata.operators.segments import rank_within_groups
-from strata.session import ship_package
+from strata.session import checkpoint, ship_package
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -53,15 +54,15 @@ def table_profile(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per column, over non-NULL values.
 
-    ``exact`` quartiles interpolate linearly between order statistics and hold a group's
-    values in memory; the approximate ones use a quantile sketch whose rank error is at
-    most ``1/accuracy`` of the count.
+    ``exact`` quartiles interpolate linearly between order statistics; the approximate ones use a
+    quantile sketch whose rank error is at most ``1/accuracy`` of the count.
     """
     levels = [0.25, 0.5, 0.75]
+    exactly = {(r.name, r.level): r["quantile"] for r in exact_quantiles(count_values(df, columns), levels).collect()} if exact else {}
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
-        q = F.percentile(v, levels) if exact else F.percentile_approx(v, levels, accuracy)
+        q = F.array(*(F.lit(exactly.get((c, k))).cast("double") for k in range(3))) if exact else F.percentile_approx(v, levels, accuracy)
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
                  F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"), q.alias(f"q{i}")]
     row = df.agg(*aggs)
@@ -147,18 +148,16 @@ def bin_index(v: Column, lo: float, hi: float, bins: int) -> Column:
 
 def auto_bins(df: DataFrame, columns: Sequence[str], rng: dict[str, tuple]) -> dict[str, int]:
     """Bin count per column from the smaller of the Sturges and Freedman-Diaconis widths."""
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.75]).alias(f"q{i}")
-                   for i, c in enumerate(columns)]).first()
+    quartiles = {(r.name, r.level): r["quantile"] for r in exact_quantiles(count_values(df, columns), [0.25, 0.75]).collect()}
     out = {}
-    for i, c in enumerate(columns):
+    for c in columns:
         lo, hi, n, _ = rng[c]
         if lo is None or hi == lo:
             out[c] = 1
             continue
         span = hi - lo
         sturges = span / (math.log2(n) + 1.0)
-        q = row[f"q{i}"]
-        fd = 2.0 * (q[1] - q[0]) * n ** (-1.0 / 3.0) if q else 0.0
+        fd = 2.0 * (quartiles[c, 1] - quartiles[c, 0]) * n ** (-1.0 / 3.0)
         width = min(fd, sturges) if fd > 0 else sturges
         out[c] = max(1, int(math.ceil(span / width)))
     return out
@@ -461,25 +460,21 @@ def mosaic_shares(cells: DataFrame, row: str, col: str, count: str = "households
                      (F.col(count) / F.sum(count).over(Window.partitionBy(row))).alias(f"{col}_share"))
 
 
-def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
-    """Quartiles, whiskers and outlier counts per group plus one overall row (group NULL).
+def box_stats(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of each column (``feature``) per group, and over all rows (group NULL).
 
-    Each non-NULL value is counted in its group and in the overall group; quartiles
-    interpolate linearly; whiskers end at the furthest values within 1.5 IQR of the box.
+    Only non-NULL values count. Quartiles interpolate linearly; whiskers end at the furthest values within
+    1.5 times the interquartile range of the box. Values are counted before they are ranked or compared.
     """
-    v = df.where(F.col(value).isNotNull()).select(
-        F.explode(F.array(F.col(group).cast("int"), F.lit(None).cast("int"))).alias("_g"),
-        F.col(value).cast("double").alias("_v"))
-    q = (v.groupBy("_g").agg(F.count(F.lit(1)).cast("bigint").alias("n"),
-                             F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q"))
-         .select(F.col("_g").alias("_qg"), "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3")))
-    q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
-         .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    # One quartile row per group (groups are few), joined back by a null-safe key.
-    j = v.join(F.broadcast(q), v["_g"].eqNullSafe(q["_qg"]))
-    return j.groupBy("_qg", "n", "q1", "median", "q3").agg(
-        F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"),
-        F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).cast("bigint").alias("outliers"),
-    ).select(F.col("_qg").alias(group), "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+    counted = count_values(df, columns, group)
+    everywhere = counted.groupBy("name", "value").agg(F.sum("n").alias("n")).withColumn(group, F.lit(None).cast(df.schema[group].dataType))
+    named = counted.where(F.col(group).isNotNull()).unionByName(everywhere).withColumnRenamed("name", "feature")
+    named = checkpoint(named.withColumn("name", F.to_json(F.struct("feature", group))))
+    quartile = lambda k: F.max(F.when(F.col("level") == k, F.col("quantile")))
+    boxes = exact_quantiles(named, [0.25, 0.5, 0.75]).groupBy("name").agg(quartile(0).alias("q1"), quartile(1).alias("median"), quartile(2).alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = (F.col("value") >= F.col("q1") - reach) & (F.col("value") <= F.col("q3") + reach)
+    return named.join(boxes, "name").groupBy("feature", group, "q1", "median", "q3").agg(
+        F.sum("n").alias("n"), F.min(F.when(inside, F.col("value"))).alias("lower_whisker"), F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when(~inside, F.col("n"))), F.lit(0)).alias("outliers"),
+    ).select("feature", group, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")

@@ -1,10 +1,12 @@
-"""Quantile normalisation: map each column through its empirical distribution onto a normal one.
+"""Exact quantiles of many groups at once, and mapping columns onto a normal distribution by them.
 
-The landmarks (``min(1000, n)`` evenly spaced quantiles per column) come from one
-aggregation, exact or sketched; the mapping runs as a vectorised pandas UDF. Ties
-average the upward and downward interpolation, the minimum and maximum map to 0 and 1,
-and probabilities are clipped to ``[1e-7, 1 - 1e-7]`` before the inverse normal.
-NULL stays NULL.
+Order statistics come from a sort over the cluster: equal values are counted first, the counts are
+range-partitioned by group and value, and what earlier partitions hold gives every value its ranks. So no
+task needs all values of a group.
+
+The landmarks of a column are ``min(1000, n)`` evenly spaced quantiles, exact or sketched; the mapping runs
+as a vectorised pandas UDF. Ties average the upward and downward interpolation, the minimum and maximum map
+to 0 and 1, and probabilities are clipped to ``[1e-7, 1 - 1e-7]`` before the inverse normal. NULL stays NULL.
 """
 
 from __future__ import annotations
@@ -14,26 +16,61 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from strata.session import ship_package
+from strata.session import checkpoint, ship_package
 
 CLIP = 1e-7
 _inv_cdf = np.vectorize(NormalDist().inv_cdf, otypes=[float])
 
 
+def count_values(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """``name``, ``value`` and ``n`` for every distinct non-NULL value of each column, within each ``keep``."""
+    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns)))
+    return df.select(*keep, cells.alias("_cell")).select(*keep, "_cell.*").where("value IS NOT NULL").groupBy(*keep, "name", "value").agg(F.count("*").alias("n"))
+
+
+def exact_quantiles(counted: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """``name``, ``total``, ``level`` (the place in ascending ``levels``) and ``quantile`` from rows (name, value, n).
+
+    Quantiles interpolate linearly between order statistics. A name and value may occur once only.
+    """
+    placed = checkpoint(counted.select("name", "value", "n").repartitionByRange("name", "value").withColumn("_part", F.spark_partition_id()))
+    parts = placed.groupBy("name", "_part").agg(F.sum("n").alias("_n"))  # one row for each name in a task
+    earlier = Window.partitionBy("name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("name", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy("name")).alias("total"))
+    below = Window.partitionBy("name", "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = placed.withColumn("_below", F.coalesce(F.sum("n").over(below), F.lit(0))).join(parts, ["name", "_part"])
+    wanted = np.asarray(levels, dtype=np.float64)
+
+    def pick(batches):
+        for pdf in batches:
+            for (name, total), own in pdf.groupby(["name", "total"], sort=False):
+                at = wanted * (total - 1)
+                low, high = np.floor(at), np.ceil(at)
+                first, value = own["first"].to_numpy(), own["value"].to_numpy()
+                last = first + own["n"].to_numpy() - 1
+                for ranks, weights in ((low, np.where(high > low, high - at, 1)), (high, at - low)):
+                    a, b = np.searchsorted(ranks, first, "left"), np.searchsorted(ranks, last, "right")
+                    level = np.concatenate([np.arange(i, j) for i, j in zip(a, b, strict=True) if j > i] or [np.zeros(0, int)])
+                    part = pd.DataFrame({"name": name, "total": total, "level": level, "part": weights[level] * np.repeat(value, b - a)})
+                    yield part[weights[level] > 0]
+
+    rows = ranked.select("name", "total", "value", "n", (F.col("_before") + F.col("_below")).alias("first"))
+    return rows.mapInPandas(pick, "name string, total bigint, level int, part double").groupBy("name", "total", "level").agg(F.sum("part").alias("quantile"))
+
+
 def fit_landmarks(df: DataFrame, columns: Sequence[str], n_quantiles: int = 1000, exact: bool = True,
-                  accuracy: int = 10000) -> dict[str, np.ndarray]:
-    """Quantiles at ``min(n_quantiles, rows)`` evenly spaced levels for each column (one pass)."""
-    rows = df.count()
-    nq = max(2, min(n_quantiles, rows))
-    levels = np.linspace(0.0, 1.0, nq).tolist()
-    aggs = [(F.percentile(F.col(c).cast("double"), levels) if exact
-             else F.percentile_approx(F.col(c).cast("double"), levels, accuracy)).alias(f"q{i}")
-            for i, c in enumerate(columns)]
-    r = df.agg(*aggs).first()
+                  accuracy: int = 10000) -> dict[str, np.ndarray | None]:
+    """Quantiles at ``min(n_quantiles, rows)`` evenly spaced levels for each column."""
+    levels = np.linspace(0.0, 1.0, max(2, min(n_quantiles, df.count())))
+    if exact:
+        found = exact_quantiles(count_values(df, columns), levels).toArrow().to_pandas().sort_values("level")
+        marks = {c: own["quantile"].to_numpy() for c, own in found.groupby("name")}
+        return {c: marks.get(c) for c in columns}
+    r = df.agg(*[F.percentile_approx(F.col(c).cast("double"), levels.tolist(), accuracy).alias(f"q{i}") for i, c in enumerate(columns)]).first()
     return {c: np.array(r[f"q{i}"], dtype=np.float64) if r[f"q{i}"] is not None else None
             for i, c in enumerate(columns)}
 

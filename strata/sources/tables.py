@@ -7,12 +7,17 @@ can be read as a list of steps. Paths and table names are always arguments.
 from __future__ import annotations
 
 import threading
+import time
+import uuid
 from collections.abc import Iterable, Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _CATALOG = threading.Lock()
+ARRAYS_SCHEMA = "name string, shape array<int>, values array<double>"
+
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
     """Read CSV with a declared schema; columns bind by position and header names are ignored."""
@@ -136,6 +141,29 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, path: str, fmt: st
     register_table(spark, name, path, fmt, properties)
 
 
+def replace_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> None:
+    """Write a new folder beside ``path`` and make it the table ``name``; frames that read the table before keep their files."""
+    folder = f"{path}_versions/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    register_table(spark, name, folder)
+
+
+def save_arrays(spark: SparkSession, arrays: Mapping[str, np.ndarray], path: str) -> None:
+    """Store named arrays, the fitted state of a job, as a new version in ``path``."""
+    rows = [(name, list(x.shape), x.astype(float).ravel().tolist()) for name, x in arrays.items()]
+    frame = spark.createDataFrame(rows, ARRAYS_SCHEMA)
+    frame.coalesce(1).write.parquet(f"{path}/{time.time_ns()}-{uuid.uuid4().hex}")
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray] | None:
+    """The newest complete version in ``path``, or None."""
+    for version in reversed(child_names(spark, path)):
+        if child_names(spark, f"{path}/{version}"):
+            rows = spark.read.schema(ARRAYS_SCHEMA).parquet(f"{path}/{version}").collect()
+            return {r.name: np.array(r["values"]).reshape(r["shape"]) for r in rows}
+    return None
+
+
 def create_table_as(spark: SparkSession, name: str, query: str, path: str) -> None:
     """Store the result of a SQL query as a Parquet table at ``path``."""
     save_table(spark, spark.sql(query), name, path)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import clustering, factors, profiling, quantiles
+from strata.operators import clustering, famd, profiling, quantiles
 
 
 def blobs(spark, n_per=40, seed=3):
@@ -112,6 +112,30 @@ def test_quantile_normalize_matches_numpy(spark):
         assert abs(out[i] - nd.inv_cdf(min(max(u, 1e-7), 1 - 1e-7))) < 1e-9
 
 
+def test_exact_quantiles_equal_sorting(spark):
+    rng = np.random.default_rng(8)
+    data = {"a": rng.normal(size=701), "b": rng.integers(0, 4, 701).astype(float), "c": np.append([5.0], np.full(700, np.nan)), "d": np.full(701, np.nan)}
+    rows = [tuple(None if np.isnan(v[i]) else float(v[i]) for v in data.values()) for i in range(701)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(6)
+    levels = [0, 0.1, 0.25, 0.5, 0.77, 1]
+    found = {(r.name, r.level): r["quantile"] for r in quantiles.exact_quantiles(quantiles.count_values(df, list(data)), levels).collect()}
+    assert set(found) == {(c, i) for c in "abc" for i in range(6)}
+    for c in "abc":
+        assert np.allclose([found[c, i] for i in range(6)], np.nanpercentile(data[c], np.array(levels) * 100), atol=1e-12)
+
+
+def test_box_stats_equal_numpy(spark):
+    rng = np.random.default_rng(9)
+    rows = [(None if i % 50 == 7 else i % 3, float(rng.standard_t(2)), None if i % 4 else float(i)) for i in range(400)]
+    got = {(r.feature, r.g): tuple(r)[2:] for r in profiling.box_stats(spark.createDataFrame(rows, "g int, x double, y double"), ["x", "y"], "g").collect()}
+    assert set(got) == {(f, g) for f in "xy" for g in (0, 1, 2, None)}
+    for (feature, g), stats in got.items():
+        v = np.array([r["gxy".index(feature)] for r in rows if r["gxy".index(feature)] is not None and g in (None, r[0])])
+        q1, median, q3 = np.percentile(v, [25, 50, 75])
+        inside = v[(v >= q1 - 1.5 * (q3 - q1)) & (v <= q3 + 1.5 * (q3 - q1))]
+        assert np.allclose(stats, (len(v), q1, median, q3, inside.min(), inside.max(), len(v) - len(inside)))
+
+
 def test_famd_imputation_keeps_observed_cells_and_eigen_sum(spark):
     rng = np.random.default_rng(1)
     n = 80
@@ -121,14 +145,64 @@ def test_famd_imputation_keeps_observed_cells_and_eigen_sum(spark):
         a, b = latent[i] + 0.1 * rng.normal(), 2 * latent[i] + 0.1 * rng.normal()
         rows.append((i, None if i % 7 == 0 else float(a), float(b), "1" if latent[i] > 0 else "0", str(i % 3)))
     df = spark.createDataFrame(rows, "id bigint, a double, b double, f string, g string")
-    imp, states, levels = factors.famd_impute(df, "id", ["a", "b"], ["f", "g"], [1, 2], max_iter=6)
-    pdf = imp.toPandas().sort_values("id")
-    observed = pdf.a.notna()
-    assert pdf.loc[~observed, "_f1_0"].notna().all()
-    truth = np.array([latent[i] for i in range(n) if i % 7 == 0])
-    assert np.corrcoef(pdf.loc[~observed, "_f1_0"], truth)[0, 1] > 0.9
-    st = factors.full_state(imp, ["a", "b"], ["f", "g"], levels, ["_f1_0", "_f1_1"])
-    assert abs(st.eigenvalues.sum() - (2 + 1 + 2)) < 1e-6
+    fitted = famd.fit(famd.pattern_sums(df, ["a", "b"], ["f", "g"]), 1)
+    assert abs(fitted.total - (2 + 1 + 2)) < 1e-6
+    assert np.array_equal(fitted.formula("11"), np.eye(2, 8, 1))
+    values = np.array([[1.0, 0 if r[1] is None else r[1], r[2], r[3] == "0", r[3] == "1", *(r[4] == v for v in "012")] for r in rows])
+    filled = [values[i] @ fitted.formula("01")[0] for i in range(0, n, 7)]
+    assert np.corrcoef(filled, [latent[i] for i in range(0, n, 7)])[0, 1] > 0.9
+
+
+def plain_famd(x, flags, components, tolerance):
+    """The same analysis by filling every row in every pass; returns coded rows and eigenvalues."""
+    known, q = ~np.isnan(x), x.shape[1]
+    levels = [(j, v) for j in range(flags.shape[1]) for v in np.unique(flags[:, j])]
+    rows = np.column_stack([np.where(known, x, np.nanmean(x, axis=0)), *(flags[:, j] == v for j, v in levels)])
+    before = None
+    while True:
+        mean = rows.mean(axis=0)
+        coded = (rows - mean) / np.concatenate([scale := np.maximum(rows[:, :q].std(axis=0), 1e-9), np.sqrt(mean[q:])])
+        values, axes = np.linalg.eigh(coded.T @ coded / len(rows))
+        values, axes = values[::-1], axes[:, ::-1]
+        if before == "settled":
+            return coded, values, axes
+        noise = values[components:q + flags.shape[1]].mean()
+        again = coded @ (axes[:, :components] * np.maximum(1 - noise / values[:components], 0)) @ axes[:, :components].T
+        misfit = ((coded - again)[:, :q][known] ** 2).sum()
+        rows[:, :q] = np.where(known, x, again[:, :q] * scale + mean[:q])
+        before = "settled" if before is not None and abs(misfit - before) <= tolerance * before else misfit
+
+
+def test_famd_equals_filling_every_row_in_every_pass(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(150, 2)) @ rng.normal(size=(2, 6)) + 0.3 * rng.normal(size=(150, 6))
+    flags = (x[:, :2] + rng.normal(size=(150, 2)) > 0).astype(int)
+    x[:, :3][rng.random((150, 3)) < 0.3] = np.nan
+    names, groups = [f"x{i}" for i in range(6)], ["f0", "f1"]
+    rows = [(i, *(None if np.isnan(v) else float(v) for v in x[i]), *map(int, flags[i])) for i in range(150)]
+    df = spark.createDataFrame(rows, f"id long, {', '.join(f'{c} double' for c in names)}, f0 int, f1 int").repartition(4)
+    fitted = famd.fit(famd.pattern_sums(df, names, groups), 2)
+    coded, values, axes = plain_famd(x, flags, 2, 1e-6)
+    assert np.allclose(fitted.eigenvalues[:8], values[:8]) and abs(fitted.total - 8) < 1e-9
+    again = famd.Famd.from_arrays(fitted.arrays())
+    found = sorted(tuple(r) for r in again.coordinates(df, "id", names, 2).collect())
+    assert np.allclose(np.abs([r[1:3] for r in found]), np.abs(coded @ axes[:, :2])) and np.allclose([r[3] for r in found], (coded ** 2).sum(axis=1))
+    # An unseen gap pattern: the filled values are those that the components reproduce.
+    row = np.concatenate([[1.0], np.nan_to_num(x[0]), *([flags[0, j] == v for v in (0, 1)] for j in range(2))])
+    full = np.concatenate([again.formula("000011") @ row, row[7:]])
+    z = (full - again.mean) / again.scale
+    assert np.allclose((again.repair @ z)[:4], z[:4])
+
+
+def test_held_out_cells_are_not_used(spark):
+    rows = [(i, float(i % 10), float(2 * (i % 10)), float(-(i % 10)), i % 2) for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, f int")
+    moments = famd.pattern_sums(df, ["a", "b", "c"], ["f"], F.when(F.col("id") < 20, F.col("id") % 3))
+    error, cells = famd.held_out_error(moments, famd.fit(moments, 1, 1e-9))
+    assert cells == 20 and error < 1.0
+    wild = df.withColumn("a", F.when((F.col("id") < 20) & (F.col("id") % 3 == 0), 1e6).otherwise(F.col("a")))
+    moments = famd.pattern_sums(wild, ["a", "b", "c"], ["f"], F.when(F.col("id") < 20, F.col("id") % 3))
+    assert famd.held_out_error(moments, famd.fit(moments, 1, 1e-9))[0] > 1e10
 
 
 def test_chi2_upper_tail_known_values():

@@ -143,11 +143,26 @@ def test_trial_history_skips_other_lines(spark, tmp_path):
 
 def test_household_components_and_segments(spark, small_dir):
     comps = households.household_famd_components(spark, small_dir).orderBy("component").toPandas()
-    assert abs(comps.cumulative_percent.iloc[-1] - 100) < 1e-6
-    assert (comps.eigenvalue.diff().dropna() <= 1e-9).all()
+    assert list(comps.columns) == ["component", "eigenvalue", "percent", "cumulative_percent"] and list(comps.component) == list(range(1, 9))
+    assert (comps.eigenvalue.diff().dropna() <= 1e-9).all() and comps.cumulative_percent.iloc[-1] <= 100 + 1e-9
+    cos2 = spark.table(f"{households.store_for(spark, small_dir).database}.household_cos2").toPandas()
+    assert (cos2[households.DIMS].sum(axis=1) <= 1 + 1e-9).all()
+    map_ = households.household_component_quality(spark, small_dir).toPandas()
+    assert map_.cos2.between(0, 1).all() and abs(map_[["Dim_1", "Dim_2"]].mean()).max() < 1e-8 and abs((map_.Dim_1 * map_.Dim_2).mean()) < 1e-6
+    assert abs((map_.Dim_1 ** 2).mean() - comps.eigenvalue[0]) < 1e-6 and abs(map_.squared_distance.mean() - comps.eigenvalue[0] * 100 / comps.percent[0]) < 1e-6
     red = households.household_famd_reduce(spark, small_dir)
     feats = households.retail.household_promotion_features(spark, small_dir)
     assert red.count() == feats.count() and red.columns == ["household_id"] + households.DIMS
     seg = households.household_segments_ward(spark, small_dir).toPandas()
     assert seg.household_id.is_unique and seg.hc_cluster.notna().all() and seg.bestofk_cluster.notna().all()
     assert seg.hc_cluster.nunique() <= households.WARD_K
+    moves = households.household_segment_moves(spark, small_dir, None, None).toPandas()
+    assert sorted(moves.household_id) == sorted(seg.household_id) and moves.moved.mean() <= 0.05
+    assert dict(zip(moves.household_id, moves.stored_cluster)) == dict(zip(seg.household_id, seg.bestofk_cluster))
+    recent = sorted(households.household_segment_moves(spark, small_dir).collect())
+    assert recent == sorted(households.household_segment_moves(spark, small_dir).collect()) and all(r.moved == (r.stored_cluster != r.period_cluster) for r in recent)
+
+
+def test_choice_of_components(spark, small_dir):
+    tried = households.household_choose_components(spark, small_dir, max_components=3).toPandas()
+    assert sorted(tried.components) == [1, 2, 3] and list(tried.chosen) == list(tried.mse == tried.mse.min()) and (tried.masked_cells > 0).all()
