@@ -11,32 +11,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.cleaning import add_row_id
 
-def vocabularies(df: DataFrame, columns: Sequence[str], max_levels: int = 10000) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL values of each column (one aggregation; capped in size)."""
-    row = df.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c) for c in columns]).first()
-    vocab = {c: list(row[c] or []) for c in columns}
-    for c, levels in vocab.items():
-        if len(levels) > max_levels:
-            raise ValueError(f"column {c} has {len(levels)} levels, more than {max_levels}")
-    return vocab
+
+def vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-NULL values of each column, for columns whose values become columns or literals."""
+    pairs = F.explode(F.array(*(F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns)))
+    found = df.select(pairs.alias("p")).select("p.*").where("v IS NOT NULL").distinct().orderBy("v").collect()
+    return {c: [r.v for r in found if r.c == c] for c in columns}
 
 
 def label_encode(df: DataFrame, columns: Sequence[str], vocab: dict[str, list[str]] | None = None) -> DataFrame:
     """Replace each category by its 0-based index in the sorted list of its values; NULL stays NULL.
 
-    An unseen value (with a vocabulary fitted elsewhere) also gives NULL.
+    An unseen value (with a vocabulary fitted elsewhere) also gives NULL. Values are numbered on the cluster and
+    joined to the rows, however many there are.
     """
-    vocab = vocab or vocabularies(df, columns)
-    out = []
-    for c in df.columns:
-        if c in columns:
-            mapping = F.create_map(*[x for i, v in enumerate(vocab[c]) for x in (F.lit(v), F.lit(i))])
-            out.append(F.try_element_at(mapping, F.col(c).cast("string")).alias(c) if vocab[c]
-                       else F.lit(None).cast("int").alias(c))
+    out = df
+    for c in columns:
+        if vocab is None:
+            levels = add_row_id(df.select(F.col(c).cast("string").alias("_value")).where("_value IS NOT NULL").distinct(), "_index")
         else:
-            out.append(F.col(c))
-    return df.select(*out)
+            levels = df.sparkSession.createDataFrame(list(enumerate(vocab[c])), "_index long, _value string")
+        joined = out.join(levels, F.col(c).cast("string") == F.col("_value"), "left")
+        out = joined.select(*(F.col("_index").cast("int").alias(c) if x == c else x for x in df.columns))
+    return out
 
 
 def one_hot_columns(column: str, levels: Sequence[str], drop_first: bool = False) -> list[Column]:

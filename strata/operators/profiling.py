@@ -172,29 +172,22 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int | str = 10) -> Da
     spark = df.sparkSession
     rng = _ranges(df, columns)
     counts_per = auto_bins(df, columns, rng) if bins == "auto" else {c: int(bins) for c in columns}
-    parts, grids = [], []
+    cells, grids = [], []
     for c in columns:
         lo, hi, n, _ = rng[c]
         if lo is None:
             continue
-        bins_c = counts_per[c]
-        nb = 1 if hi == lo else bins_c
-        width = 0.0 if hi == lo else (hi - lo) / bins_c
-        parts.append(df.where(F.col(c).isNotNull()).select(
-            F.lit(c).alias("column_name"), bin_index(F.col(c).cast("double"), lo, hi, bins_c).alias("bin")))
-        grids.append(spark.range(1, nb + 1).select(
-            F.lit(c).alias("column_name"), F.col("id").cast("int").alias("bin"),
-            (F.lit(lo) + (F.col("id") - 1) * F.lit(width)).alias("lo"),
-            (F.lit(lo) + F.col("id") * F.lit(width)).alias("hi")))
-    if not parts:
+        bins_c = 1 if hi == lo else counts_per[c]
+        width = (hi - lo) / bins_c
+        value = F.when(F.col(c).isNotNull(), bin_index(F.col(c).cast("double"), lo, hi, bins_c))
+        cells.append(F.struct(F.lit(c).alias("column_name"), value.alias("bin")))
+        grids.append(F.struct(F.lit(c).alias("column_name"), F.lit(bins_c).alias("bins"), F.lit(lo).cast("double").alias("first"), F.lit(width).alias("width")))
+    if not cells:
         return spark.createDataFrame([], "column_name string, bin int, lo double, hi double, count bigint")
-    allbins = parts[0]
-    for p in parts[1:]:
-        allbins = allbins.unionByName(p)
-    grid = grids[0]
-    for g in grids[1:]:
-        grid = grid.unionByName(g)
-    counts = allbins.groupBy("column_name", "bin").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+    counts = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*").where("bin IS NOT NULL").groupBy("column_name", "bin").agg(
+        F.count(F.lit(1)).cast("bigint").alias("count"))
+    grid = spark.range(1).select(F.explode(F.array(*grids)).alias("g")).select("g.*", F.explode(F.sequence(F.lit(1), F.col("g.bins"))).alias("bin")).select(
+        "column_name", "bin", (F.col("first") + (F.col("bin") - 1) * F.col("width")).alias("lo"), (F.col("first") + F.col("bin") * F.col("width")).alias("hi"))
     return grid.join(counts, ["column_name", "bin"], "left").select(
         "column_name", "bin", "lo", "hi", F.coalesce(F.col("count"), F.lit(0).cast("bigint")).alias("count"))
 
@@ -257,37 +250,12 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
         (F.col("ksum") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str], wide: int = 10) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both are present.
 
-    NULL when fewer than two rows pair up or either column is constant on them; the
-    diagonal is exactly 1 where defined. Up to ``wide`` columns this is one native
-    aggregation; wider inputs sum pairwise-complete moments per partition with matrix
-    products and let Spark add them, instead of planning thousands of aggregates.
+    NULL when fewer than two rows pair up or either column is constant on them; the diagonal is exactly 1
+    where defined. Tasks sum products of the centred columns, and Spark adds them up.
     """
-    if len(columns) > wide:
-        return _correlation_by_moments(df, columns)
-    aggs, pairs = [], []
-    for i, x in enumerate(columns):
-        for j in range(i, len(columns)):
-            y = columns[j]
-            vx, vy = F.col(x).cast("double"), F.col(y).cast("double")
-            aggs += [F.regr_count(vy, vx).alias(f"n_{i}_{j}"), F.regr_sxx(vy, vx).alias(f"xx_{i}_{j}"),
-                     F.regr_syy(vy, vx).alias(f"yy_{i}_{j}"), F.regr_sxy(vy, vx).alias(f"xy_{i}_{j}")]
-            pairs.append((i, j))
-    row = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n, xx, yy, xy = (F.col(f"{p}_{i}_{j}") for p in ("n", "xx", "yy", "xy"))
-        ok = (n >= 2) & (xx > 0) & (yy > 0)
-        r = F.when(ok, F.lit(1.0) if i == j else xy / F.sqrt(xx * yy))
-        structs.append(F.struct(F.lit(columns[i]).alias("x"), F.lit(columns[j]).alias("y"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(columns[j]).alias("x"), F.lit(columns[i]).alias("y"), r.alias("r")))
-    return _long_from_struct_array(row, structs)
-
-
-def _correlation_by_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     p = len(columns)
     names = list(columns)
 
@@ -311,7 +279,8 @@ def _correlation_by_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                             "sy": sx[j, i], "sxx": sxx[i, j], "syy": sxx[j, i], "sxy": sxy[i, j]})
 
     ship_package(df.sparkSession)
-    sums = (df.select(*[F.col(c).cast("double").alias(c) for c in names])
+    means = df.agg(*[F.avg(F.col(c).cast("double")) for c in names]).first()
+    sums = (df.select(*[(F.col(c).cast("double") - F.lit(m or 0.0)).alias(c) for c, m in zip(names, means, strict=True)])
             .mapInPandas(partial, "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double")
             .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
     n = F.col("n")

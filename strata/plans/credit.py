@@ -151,7 +151,7 @@ def best_of_restarts(points: DataFrame, d: int, k: int, restarts: int, batches:
     return best.centres
 
 
-def credit_kmeans_best(spark: SparkSession, data_dir: str, restarts: int = 200, batches: int = 10) -> DataFrame:
+def credit_kmeans_best(spark: SparkSession, data_dir: str, restarts: int = 5_000, batches: int = 10) -> DataFrame:
     points = _components(spark, data_dir)
     centres = best_of_restarts(points, 2, 3, restarts, batches)
     return clustering.assign_clusters(points, 2, centres).select(F.col("_id").alias(ID), "cluster")
