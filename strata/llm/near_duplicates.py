@@ -20,7 +20,6 @@ shingle of all their words.
 from __future__ import annotations
 
 import math
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -109,9 +108,9 @@ def describe_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
 
 def candidate_groups(docs: DataFrame, shards: int, text: str = "text") -> DataFrame:
-    """Distinct lists (``members``) of set ids that have a key in common.
+    """``members``: set ids that have a key in common, in rows of at most ``GROUP`` with their group ``g``.
 
-    More than ``GROUP`` sets are listed in parts, each part with each other one.
+    Keys with the same members are one group.
     """
 
     def emit(batches):
@@ -152,11 +151,11 @@ def candidate_groups(docs: DataFrame, shards: int, text: str = "text") -> DataFr
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         ends = np.append(starts[1:], len(key))
         several = ends - starts > 1
-        groups = set()
+        groups = {}
         for a, b in zip(starts[several].tolist(), ends[several].tolist(), strict=True):
-            parts = [own[i:min(i + GROUP, b)].tobytes() for i in range(a, b, GROUP)]
-            groups.update(parts if len(parts) == 1 else map(b"".join, combinations(parts, 2)))
-        return pa.RecordBatch.from_pydict({"members": pa.array([np.frombuffer(g, np.int64) for g in groups], type=pa.list_(pa.int64()))})
+            groups.setdefault(set_id(own[a:b].view(np.uint64)), own[a:b])
+        rows = [(g, some[i:i + GROUP]) for g, some in groups.items() for i in range(0, len(some), GROUP)]
+        return pa.RecordBatch.from_pydict({"g": pa.array([g for g, _ in rows], pa.int64()), "members": pa.array([some for _, some in rows], pa.list_(pa.int64()))})
 
     def gather(batches):
         shard, keys, ids = None, [], []
@@ -172,7 +171,7 @@ def candidate_groups(docs: DataFrame, shards: int, text: str = "text") -> DataFr
             yield meet(keys, ids)
 
     blobs = text_bytes(docs, text=text).mapInArrow(emit, "shard bigint, keys binary, owners binary, ids binary")
-    return blobs.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(gather, "members array<bigint>").distinct()
+    return blobs.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(gather, "g bigint, members array<bigint>").distinct()
 
 
 def load_sets(docs: DataFrame, sets: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -290,7 +289,9 @@ def candidate_rows(batch: pa.RecordBatch):
 def propose(members: DataFrame, sets: DataFrame, components: DataFrame, failed: DataFrame | None = None, reach: int = 0) -> DataFrame:
     """Pairs to verify next and their group ``g``: across components, with sketches no further apart than allowed.
 
-    A group without such a pair never gets one later.
+    A group is cut into tasks of about ``GROUP`` members and as many others. Members outside its largest component
+    meet all members; those inside needn't meet each other. A group without such a pair never gets one later.
+    Without ``reach``, nothing is joined yet, and each task only gets one member that all tasks of the group share.
     """
     known = sets.select("set_id", "n_shingles", "sketch")
     if failed is None:
@@ -298,10 +299,21 @@ def propose(members: DataFrame, sets: DataFrame, components: DataFrame, failed:
     else:
         ends = failed.unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b")))
         known = known.join(ends.groupBy(F.col("a").alias("set_id")).agg(F.collect_list("b").alias("failed")), "set_id", "left")
+    placed = members.join(components, "set_id")
+    spans = placed.groupBy("g", "component").agg(F.count("*").alias("n")).groupBy("g").agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("several")).where("several > 1")
+    parts, rest = F.ceil(F.col("all") / GROUP), F.ceil((F.col("all") - F.col("main.n")) / GROUP)
+    outside = F.col("component") != F.col("main.component")
+    own = F.pmod(F.xxhash64("set_id"), parts)
+    every = F.sequence(F.lit(0).cast("long"), parts - 1)
+    if reach:
+        other = F.pmod(F.xxhash64("set_id", F.lit(1)), rest)
+        met = F.transform(F.sequence(F.lit(0).cast("long"), rest - 1), lambda i: i * parts + own)
+        tasks_of = F.when(outside, F.array_union(met, F.transform(every, lambda j: other * parts + j))).otherwise(met)
+    else:
+        tasks_of = F.when(outside, F.array(own)).otherwise(every)
     # Sketches travel only to groups that lie in several components.
-    grouped = members.join(components, "set_id").groupBy("g").agg(
-        F.collect_list(F.struct("set_id", "component")).alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = grouped.where("low < high").select("g", F.inline("rows")).join(known, "set_id")
+    mixed = placed.join(spans, "g").select("g", F.explode(tasks_of).alias("part"), "set_id", "component").join(known, "set_id")
 
     def walk(batches):
         for batch in batches:
@@ -311,9 +323,9 @@ def propose(members: DataFrame, sets: DataFrame, components: DataFrame, failed:
             if pairs:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs, strict=True)], ["g", "a", "b"])
 
-    # A group has at most 2 * GROUP members. The work lies in comparing, not in bytes, so the tasks are counted out.
+    # The work lies in comparing, not in bytes, so the tasks are counted out.
     tasks = max(64, int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    grouped = mixed.repartition(tasks, "g").groupBy("g").agg(F.collect_list(F.struct("set_id", "n_shingles", "sketch", "component", "failed")).alias("rows"))
+    grouped = mixed.repartition(tasks, "g", "part").groupBy("g", "part").agg(F.collect_list(F.struct("set_id", "n_shingles", "sketch", "component", "failed")).alias("rows"))
     return grouped.mapInArrow(walk, "g bigint, a bigint, b bigint")
 
 
@@ -332,7 +344,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     groups = candidate_groups(docs, int(total // SHARD_KEYS) + 8, text)
-    members = checkpoint(groups.select(F.xxhash64("members").alias("g"), F.explode("members").alias("set_id")))
+    members = checkpoint(groups.select("g", F.explode("members").alias("set_id")))
     components = sets.select("set_id", F.col("set_id").alias("component"))
     # Copies meet in many groups. The largest group of each set joins most of them, and only what still spans
     # components is looked at again.

@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from strata.llm.components import connected_components
+from strata.llm import near_duplicates as near_duplicates_module
 from strata.llm.near_duplicates import keep_one_of_each, near_duplicates, sketch_keys
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -25,7 +27,9 @@ def smallest_reachable(n, links):
     return [find(x) for x in range(n)]
 
 
-def test_agrees_with_all_pairs(spark, texts):
+@pytest.mark.parametrize("group", [near_duplicates_module.GROUP, 4])
+def test_agrees_with_all_pairs(spark, texts, monkeypatch, group):
+    monkeypatch.setattr(near_duplicates_module, "GROUP", group)  # 4: nearly every group is cut
     draw = random.Random(11)
     word = lambda: f"w{draw.randrange(4000)}"
     docs = ["", None, "one", "ONE", "one two three four", "one\ttwo three  four\n", "one two three four five", "  "]
