@@ -32,7 +32,7 @@ from strata.llm.components import connected_components
 from strata.session import checkpoint
 
 SHINGLE = 5
-SHARD_KEYS = 2_000_000
+SHARD_KEYS = 1_000_000
 SPREAD = 8
 GROUP = 1024
 COMPARED_WORDS = 1 << 20
@@ -120,14 +120,15 @@ def candidate_groups(docs: DataFrame, shards: int, text: str = "text") -> DataFr
         def flush():
             key = np.concatenate(keys)
             own = np.repeat(np.arange(len(ids), dtype=np.uint32), [len(k) for k in keys])
-            names = np.array(ids, dtype=np.int64).tobytes()
+            names = np.array(ids, dtype=np.int64)
             shard = (key >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
             order = np.argsort(shard, kind="stable")
             edges = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
             low, own = key[order].astype(np.uint32), own[order]
             used = np.flatnonzero(np.diff(edges))
+            owners = [np.unique(own[edges[i]:edges[i + 1]], return_inverse=True) for i in used]
             return pa.RecordBatch.from_pydict({"shard": used.astype(np.int64), "keys": [low[edges[i]:edges[i + 1]].tobytes() for i in used],
-                                               "owners": [own[edges[i]:edges[i + 1]].tobytes() for i in used], "ids": [names] * len(used)})
+                                               "owners": [at.astype(np.uint32).tobytes() for _, at in owners], "ids": [names[some].tobytes() for some, _ in owners]})
 
         for block in blocks(batches):
             for values in shingle_sets(block):
