@@ -6,7 +6,8 @@ of lengths reaches the driver.
 There a linear program chooses how often to use each pattern, a set of lengths that fits into one
 sequence. Patterns are generated as needed: a knapsack over the program's prices finds the pattern
 that improves it most. Whole uses of a pattern are kept; the few pieces that rounding leaves over
-(at most one sequence for each length) are placed by best fit. Pieces of each length are ranked, and
+(at most one sequence for each length) are placed by best fit. Where even the best patterns leave much room,
+their pieces are laid end to end and cut where a sequence ends. Pieces of each length are ranked, and
 ranges of ranks are dealt to the patterns' places, so no task needs all pieces of a length.
 
 Odd input: a null or empty text is the end id alone; repeated ids are packed like other documents.
@@ -30,6 +31,7 @@ from strata.session import checkpoint
 CAPACITY = 1024
 GRAIN = 16
 GAP = 0.001
+MOST_PADDING = 0.02
 
 
 def cuts(total: int, capacity: int, grain: int = GRAIN) -> list[int]:
@@ -119,30 +121,43 @@ def choose_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: f
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
-    """(length, first rank, rank after the last, first sequence, offset): where pieces go by rank within their length."""
+    """(length, first rank, rank after the last, position, step): where pieces go by rank within their length.
+
+    The first piece lies at ``position`` of all sequences in a row, each further one ``step`` ids after the one before.
+    """
     places, sequence = [], 0
     if full := histogram.get(capacity):
-        places.append((capacity, 0, full, 0, 0))
+        places.append((capacity, 0, full, 0, capacity))
         sequence = full
     sizes = np.array(sorted(x for x in histogram if x != capacity), dtype=np.int64)
     if not len(sizes):
         return places
     left = np.array([histogram[int(x)] for x in sizes], dtype=np.int64)
-    done = np.zeros_like(left)
+    done, loose = np.zeros_like(left), np.zeros_like(left)
     columns, uses = choose_patterns(sizes, left, capacity)
     for j in np.argsort(-uses):
         pattern = columns[:, j]
         items = np.flatnonzero(pattern)
-        times = min(int(uses[j] + 1e-6), int(((left - done)[items] // pattern[items]).min()))
+        times = min(int(uses[j] + 1e-6), int(((left - done - loose)[items] // pattern[items]).min()))
         if times <= 0:
             continue
+        if pattern @ sizes < (1 - MOST_PADDING) * capacity:
+            loose += times * pattern
+            continue
         offset = 0
         for i in items:
             for _ in range(pattern[i]):
-                places.append((int(sizes[i]), int(done[i]), int(done[i]) + times, sequence, offset))
+                places.append((int(sizes[i]), int(done[i]), int(done[i]) + times, sequence * capacity + offset, capacity))
                 done[i] += times
                 offset += int(sizes[i])
         sequence += times
+    position = sequence * capacity
+    for i in np.flatnonzero(loose):
+        size, many = int(sizes[i]), int(loose[i])
+        places.append((size, int(done[i]), int(done[i]) + many, position, size))
+        done[i] += many
+        position += many * size
+    sequence = -(-position // capacity)
     free: list[tuple[int, int]] = []  # room left and sequence
     for i in range(len(sizes) - 1, -1, -1):
         size = int(sizes[i])
@@ -150,33 +165,44 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
             at = bisect_left(free, (size, -1))
             room, own = free.pop(at) if at < len(free) else (capacity, sequence)
             sequence += own == sequence
-            places.append((size, rank, rank + 1, own, capacity - room))
+            places.append((size, rank, rank + 1, own * capacity + capacity - room, capacity))
             insort(free, (room - size, own))
     return places
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to materialised pieces with ``length``, ``part`` and ``place``."""
+    """Add ``sequence_id`` and ``offset`` to materialised pieces with ``length``, ``part`` and ``place``.
+
+    A piece that crosses the end of a sequence becomes two; ``skip`` is what a row leaves out of its piece's beginning.
+    """
     spark = pieces.sparkSession
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     # At most a few thousand ranges, whatever the input: the program has as many patterns as lengths.
-    ranges = spark.createDataFrame(plan_sequences(histogram, capacity), "length long, _from long, _to long, _sequence long, offset long")
+    ranges = spark.createDataFrame(plan_sequences(histogram, capacity), "length long, _from long, _to long, _position long, _step long")
     rank = F.col("place") + F.col("_before")
-    return (pieces.join(earlier, ["length", "part"]).withColumn("_rank", rank)
-            .join(F.broadcast(ranges), "length").where((F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
-            .withColumn("sequence_id", F.col("_sequence") + F.col("_rank") - F.col("_from"))
-            .drop("_before", "_rank", "_from", "_to", "_sequence", "part", "place"))
+    placed = (pieces.join(earlier, ["length", "part"]).withColumn("_rank", rank)
+              .join(F.broadcast(ranges), "length").where((F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
+              .withColumn("_position", F.col("_position") + (F.col("_rank") - F.col("_from")) * F.col("_step")))
+    room = capacity - F.col("_position") % capacity
+    skips = F.when(F.col("length") > room, F.array(F.lit(0).cast("long"), room)).otherwise(F.array(F.lit(0).cast("long")))
+    position = F.col("_position") + F.col("skip")
+    return (placed.withColumn("skip", F.explode(skips))
+            .withColumn("length", F.when(F.col("skip") > 0, F.col("length") - F.col("skip")).otherwise(F.least("length", room)))
+            .withColumns({"start": F.col("start") + F.col("skip"), "sequence_id": F.floor(position / capacity), "offset": position % capacity})
+            .drop("_before", "_rank", "_from", "_to", "_position", "_step", "part", "place"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Every piece of ``docs`` with its sequence, offset and the checksum of its ids."""
     content = tokenizer or tokenizer_file("byte_bpe_50k.json")
     pieces = checkpoint(cut_documents(docs, content))
-    digests = pieces.withColumn("ids_crc32", ids_crc32("ids", Encoder.of(content).dtype.str)).drop("ids")
-    return pack(digests).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    kind = Encoder.of(content).dtype
+    own = F.substring("ids", F.col("skip").cast("int") * kind.itemsize + 1, F.col("length").cast("int") * kind.itemsize)
+    packed = pack(pieces).withColumn("ids_crc32", ids_crc32(own, kind.str))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

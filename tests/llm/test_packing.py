@@ -55,6 +55,25 @@ def test_packs_every_id_once(spark, texts):
         assert end == len(ids)
 
 
+def test_cuts_what_no_pattern_fills(spark, texts):
+    """All documents have one of a few lengths above half a sequence."""
+    encode = Encoder(tokenizer_file("byte_bpe_50k.json"))
+    for lengths in ((530,), (700,), (520, 530, 700)):
+        docs = [" a" * (lengths[i % len(lengths)] - 1) for i in range(300)]
+        rows = pack_documents(texts(docs)).collect()
+        sequences = check_sequences(rows, 1024)
+        assert sum(r.length for r in rows) == sum(len(x) // 2 + 1 for x in docs) > 0.97 * 1024 * sequences, lengths
+        by_doc = defaultdict(list)
+        for r in rows:
+            by_doc[r.doc_id].append(r)
+        for d, pieces in by_doc.items():
+            ids, end = np.frombuffer(encode(docs[d]), encode.dtype).astype("<u4").tolist() + [0], 0
+            for r in sorted(pieces, key=lambda r: r.start):
+                assert r.start == end and r.ids_crc32 == zlib.crc32(np.array(ids[end:end + r.length], dtype="<u4"))
+                end += r.length
+            assert end == len(ids)
+
+
 def test_plan_wastes_little():
     draw = random.Random(5)
     for most in (1023, 300):
@@ -68,7 +87,7 @@ def test_plan_wastes_little():
         for length, a, b, _, _ in places:
             dealt[length] += b - a
         assert dealt == histogram
-        sequences = max(s + b - a for _, a, b, s, _ in places)
+        sequences = max((p + (b - a - 1) * step + length - 1) // 1024 + 1 for length, a, b, p, step in places)
         total = sum(k * v for k, v in histogram.items())
         assert sequences <= 1.005 * total / 1024 + 1
     assert plan_sequences({}) == []
