@@ -9,8 +9,9 @@ ten within ``slack`` words of their places, in any order, make a proximity match
 Nothing is shuffled: a block is indexed and searched where it lies. Items are sent to the tasks in
 parts of at most ``PART_BYTES`` of text, one part after another, so their number is not limited.
 
-Odd input: a null or word-free text has no words and no hits; items without words or without an id
-are skipped; repeated items count once; every document row gives one result row.
+Odd input: a null or word-free text has no words and no hits; items without words are skipped; words found
+in an item without an id are hit, but such an item can't be listed or counted; repeated items count once; every
+document row gives one result row.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ class Windows:
             for name, a, b in zip(names, spans.first[:-1], spans.first[1:], strict=True):
                 terms = spans.hashes[a:b].tolist()
                 for i in range(max(1, len(terms) - size + 1) if terms else 0):
-                    found.setdefault(tuple(terms[i:i + size]), set()).add(name)
+                    found.setdefault(tuple(terms[i:i + size]), set()).update(() if name is None else (name,))
         self.items = [sorted(x) for x in found.values()]
         self.lengths = np.array([len(x) for x in found], dtype=np.int64)
         self.terms = np.array([x + x[:1] * (size - len(x)) for x in found], dtype=np.uint64).reshape(len(found), size)
@@ -48,7 +49,7 @@ class Windows:
 
 
 def _item_parts(items: DataFrame, item_id: str, text: str) -> Iterator[pa.RecordBatch]:
-    rows = text_bytes(items.where(F.col(item_id).isNotNull()).withColumn("item", F.col(item_id).cast("string")), "item", text=text)
+    rows = text_bytes(items.withColumn("item", F.col(item_id).cast("string")), "item", text=text)
     total = rows.agg(F.sum(F.length("_text"))).first()[0] or 0
     parts = int(total // PART_BYTES) + 1
     for i in range(parts):

@@ -20,15 +20,15 @@ def expected(text, items):
             for s in range(len(ws) - len(w) + 1):
                 if ws[s:s + len(w)] == w:
                     hit.update(range(s, s + len(w)))
-                    found.add(str(name))
+                    found |= {str(name)} - {"None"}
     return len(ws), len(hit), sorted(found)
 
 
 def test_agrees_with_plain_search(spark, texts):
     passage = " ".join(f"Wé{i % 13}rd" for i in range(25))
-    items = [(3, passage), (10, "short one"), (2, "a a a a a a a a a a a"), (4, ""), (5, None), (3, passage)]
+    items = [(3, passage), (10, "short one"), (2, "a a a a a a a a a a a"), (4, ""), (5, None), (3, passage), (None, "an item that has no name")]
     docs = ["", None, passage, f"x {passage[:-9]}! short\none short ONE", " ".join(["a"] * 30), "short", "one short two",
-            "...", passage.upper() + " tail " + passage, "b " * 300_000 + passage, "a " * 9, passage, "À" + passage]
+            "...", passage.upper() + " tail " + passage, "b " * 300_000 + passage, "a " * 9, passage, "À" + passage, "here is an item that has no name at all"]
     table = spark.createDataFrame(items, "item_id long, text string")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in benchmark_hits(texts(docs), table).collect()}
     assert got == {i: expected(x, items) for i, x in enumerate(docs)}
