@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import struct
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -81,7 +82,7 @@ class Bundle:
         if magic != _SEEKABLE:
             raise ValueError(f"{path} has no seek table")
         sizes = [x[0] for x in struct.iter_unpack("<II", self.source.read_at(8 * frames, size - 9 - 8 * frames))]
-        self.spans = [(sum(sizes[:i]), n) for i, n in enumerate(sizes)]
+        self.spans = list(zip(accumulate(sizes, initial=0), sizes))
 
     def frame(self, i: int) -> bytes:
         start, size = self.spans[i]
@@ -137,17 +138,20 @@ def write_bundles(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
 
 def read_bundles(index: DataFrame) -> DataFrame:
-    """Every record of the bundles in ``index``, read frame by frame."""
+    """Every record of the bundles in ``index``, read frame by frame; a task opens each of its bundles once."""
 
     def read(batches):
+        opened, bundle = None, None
         for batch in batches:
             for path, frame in zip(*(batch.column(c).to_pylist() for c in ("path", "frame")), strict=True):
-                rows = [{k: v for k, v in r.items() if k != "payload"} for r in parse(Bundle(path).frame(frame))]
+                if path != opened:
+                    opened, bundle = path, Bundle(path)
+                rows = [{k: v for k, v in r.items() if k != "payload"} for r in parse(bundle.frame(frame))]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     text = pa.string()
     schema = pa.schema([("page_id", text), ("payload_bytes", pa.int64()), ("payload_digest", text), ("record_type", text), ("refers_to", text), ("url", text)])
-    frames = index.select("path", "frame").distinct()
+    frames = index.select("path", "frame").distinct().sortWithinPartitions("path", "frame")
     return frames.mapInArrow(read, "page_id string, payload_bytes bigint, payload_digest string, record_type string, refers_to string, url string")
 
 
