@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.blocks import blocks, documents, text_bytes
+from strata.llm.blocks import blocks, documents, small_side, text_bytes
 from strata.llm.tokens import Encoder, ids_crc32, tokenizer_file
 from strata.session import checkpoint
 
@@ -176,14 +176,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     A piece that crosses the end of a sequence becomes two; ``skip`` is what a row leaves out of its piece's beginning.
     """
     spark = pieces.sparkSession
-    counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
+    counts = checkpoint(pieces.groupBy("length", "part").agg(F.count("*").alias("n")))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     # At most a few thousand ranges, whatever the input: the program has as many patterns as lengths.
     ranges = spark.createDataFrame(plan_sequences(histogram, capacity), "length long, _from long, _to long, _position long, _step long")
     rank = F.col("place") + F.col("_before")
-    placed = (pieces.join(earlier, ["length", "part"]).withColumn("_rank", rank)
+    placed = (pieces.join(small_side(earlier), ["length", "part"]).withColumn("_rank", rank)
               .join(F.broadcast(ranges), "length").where((F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
               .withColumn("_position", F.col("_position") + (F.col("_rank") - F.col("_from")) * F.col("_step")))
     room = capacity - F.col("_position") % capacity
