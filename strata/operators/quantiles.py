@@ -16,7 +16,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -32,10 +32,10 @@ def count_values(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame
     return df.select(*keep, cells.alias("_cell")).select(*keep, "_cell.*").where("value IS NOT NULL").groupBy(*keep, "name", "value").agg(F.count("*").alias("n"))
 
 
-def exact_quantiles(counted: DataFrame, levels: Sequence[float]) -> DataFrame:
-    """``name``, ``total``, ``level`` (the place in ascending ``levels``) and ``quantile`` from rows (name, value, n).
+def rank_values(counted: DataFrame) -> DataFrame:
+    """Rows (name, value, n) with ``first``, the number of smaller values under the name, and ``total``, that of all.
 
-    Quantiles interpolate linearly between order statistics. A name and value may occur once only.
+    A name and value may occur once only.
     """
     placed = checkpoint(counted.select("name", "value", "n").repartitionByRange("name", "value").withColumn("_part", F.spark_partition_id()))
     parts = placed.groupBy("name", "_part").agg(F.sum("n").alias("_n"))  # one row for each name in a task
@@ -43,6 +43,30 @@ def exact_quantiles(counted: DataFrame, levels: Sequence[float]) -> DataFrame:
     parts = parts.select("name", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy("name")).alias("total"))
     below = Window.partitionBy("name", "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     ranked = placed.withColumn("_below", F.coalesce(F.sum("n").over(below), F.lit(0))).join(parts, ["name", "_part"])
+    return ranked.select("name", "total", "value", "n", (F.col("_before") + F.col("_below")).alias("first"))
+
+
+def add_scores(df: DataFrame, scores: dict[str, str], steps: int = 5) -> DataFrame:
+    """Rate columns from 1 to ``steps`` by the share of rows with a smaller value; ``scores`` maps a column to its score's name.
+
+    Equal values get equal scores, and NULL counts as smaller than any value.
+    """
+    value = {c: F.coalesce(F.col(c).cast("double"), F.lit(float("-inf"))) for c in scores}
+    ranked = rank_values(count_values(df.select(*(v.alias(c) for c, v in value.items())), list(scores)))
+    score = F.floor(F.lit(steps) * F.col("first") / F.col("total")).cast("int") + 1
+    starts = ranked.groupBy("name", score.alias("score")).agg(F.min("value").alias("start")).collect()  # at most ``steps`` rows for each column
+
+    def rate(c: str) -> Column:
+        return F.greatest(F.lit(1), *(F.when(value[c] >= r.start, r.score) for r in starts if r.name == c), F.lit(1))
+
+    return df.select("*", *(rate(c).cast("int").alias(name) for c, name in scores.items()))
+
+
+def exact_quantiles(counted: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """``name``, ``total``, ``level`` (the place in ascending ``levels``) and ``quantile`` from rows (name, value, n).
+
+    Quantiles interpolate linearly between order statistics. A name and value may occur once only.
+    """
     wanted = np.asarray(levels, dtype=np.float64)
 
     def pick(batches):
@@ -58,8 +82,7 @@ def exact_quantiles(counted: DataFrame, levels: Sequence[float]) -> DataFrame:
                     part = pd.DataFrame({"name": name, "total": total, "level": level, "part": weights[level] * np.repeat(value, b - a)})
                     yield part[weights[level] > 0]
 
-    rows = ranked.select("name", "total", "value", "n", (F.col("_before") + F.col("_below")).alias("first"))
-    return rows.mapInPandas(pick, "name string, total bigint, level int, part double").groupBy("name", "total", "level").agg(F.sum("part").alias("quantile"))
+    return rank_values(counted).mapInPandas(pick, "name string, total bigint, level int, part double").groupBy("name", "total", "level").agg(F.sum("part").alias("quantile"))
 
 
 def fit_landmarks(df: DataFrame, columns: Sequence[str], n_quantiles: int = 1000, exact: bool = True,

@@ -65,6 +65,13 @@ def campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.campaign_response(promotions.adjust_transactions(raw(spark, data_dir, "basket_lines")), *others)
 
 
+def household_activity(lines: DataFrame) -> DataFrame:
+    """Last purchase day, number of purchase days and amount paid for each household; lines without day count for the amount only."""
+    days = lines.groupBy("household_id", "day").agg(F.sum(F.col("sales_amount").cast("double")).alias("_paid"))
+    return days.groupBy("household_id").agg(F.max("day").alias("last_day"), F.count("day").alias("purchase_days"),
+                                            F.round(F.coalesce(F.sum("_paid"), F.lit(0.0)), 2).alias("amount_paid"))
+
+
 def household_promotion_metrics(spark: SparkSession, data_dir: str, first_day: int | None = None, last_day: int | None = None) -> DataFrame:
     """28 metrics per household: purchase days and list amount, overall and per promotion combination."""
     return promotions.household_metrics(_promotion_lines(spark, data_dir, first_day, last_day))

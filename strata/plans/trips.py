@@ -12,16 +12,20 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.scalars import weekend_flag
 from strata.operators import models, windows
 from strata.operators.encoding import hash_uniform
 from strata.operators.feature_store import FeatureStore
-from strata.operators.joins import FeatureLookup
+from strata.operators.joins import FeatureLookup, point_in_time_lookup
 from strata.session import checkpoint, read_table, store_root
 
 PICKUP_TABLE = "pickup_features"
@@ -148,6 +152,25 @@ def trip_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
                                      exclude_columns=[*TRIP_TIMES, "received_at"])
 
 
+def trip_features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of the training set beside those that trips received by the lookup time would have given.
+
+    A difference shows that the fare model trains on values that weren't there when the trip began or ended.
+    """
+    rows = trips(spark, data_dir)
+    pickup, dropoff = ("pickup_zip", *TRIP_TIMES[:1]), ("dropoff_zip", *TRIP_TIMES[1:])
+    pickup_known = windows.known_windows(rows, *pickup, "received_at", "1 hour", "15 minutes", "fare_amount").select(
+        "zip", "known_at", F.col("mean").cast("float").alias("mean_fare_window_1h_pickup_zip_known"), F.col("n").cast("int").alias("count_trips_window_1h_pickup_zip_known"))
+    dropoff_known = windows.known_windows(rows, *dropoff, "received_at", "30 minutes", None, "fare_amount").select(
+        "zip", "known_at", F.col("n").cast("int").alias("count_trips_window_30m_dropoff_zip_known"), weekend_flag(F.col("ts")).alias("dropoff_is_weekend_known"))
+    out = rows.select("trip_id", *pickup, *dropoff)
+    lookups = [(pickup, windows.pickup_features(rows), "ts"), (dropoff, windows.dropoff_features(rows), "ts"),
+               (pickup, pickup_known, "known_at"), (dropoff, dropoff_known, "known_at")]
+    for (zip_code, time), features, ts in lookups:
+        out = point_in_time_lookup(out, features, [zip_code], time, ["zip"], ts, features.columns[2:])
+    return out.drop(*pickup, *dropoff)
+
+
 FARE_FEATURES = ["trip_distance", "pickup_zip", "dropoff_zip", "mean_fare_window_1h_pickup_zip",
                  "count_trips_window_1h_pickup_zip", "count_trips_window_30m_dropoff_zip", "dropoff_is_weekend"]
 
@@ -158,14 +181,19 @@ def fare_rows(store: FeatureStore, trip_rows: DataFrame, lookups: list[FeatureLo
     return rows.where(F.col("fare_amount").isNotNull()).withColumn("_test", hash_uniform(F.col("trip_id"), seed) < F.lit(test_share))
 
 
+def fit_fares(train: DataFrame, seed: int = 42, rounds: int = 100, depth: int = 5) -> PipelineModel:
+    """Boosted trees that predict the fare from ``FARE_FEATURES``."""
+    est = GBTRegressor(labelCol="fare_amount", featuresCol="features", maxIter=rounds, maxDepth=depth, seed=seed)
+    return models.fit_pipeline(train, FARE_FEATURES, [], est)
+
+
 def train_fare_model(spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = 42,
                      rounds: int = 100, depth: int = 5) -> DataFrame:
     store = store_for(spark, data_dir)
     build_feature_tables(store, trips(spark, data_dir))
     labelled = checkpoint(fare_rows(store, trips(spark, data_dir), LOOKUPS, test_share, seed))
     train, test = labelled.where(~F.col("_test")), labelled.where(F.col("_test"))
-    est = GBTRegressor(labelCol="fare_amount", featuresCol="features", maxIter=rounds, maxDepth=depth, seed=seed)
-    model = models.fit_pipeline(train, FARE_FEATURES, [], est)
+    model = fit_fares(train, seed, rounds, depth)
     version = store.log_model(model, FARE_MODEL, LOOKUPS, "fare_amount", [*TRIP_TIMES, "received_at"],
                               {"kind": "regression", "test_share": test_share, "seed": seed})
     package_banded_model(store, version)
@@ -203,6 +231,35 @@ def trip_fare_feature_importance(spark: SparkSession, data_dir: str, version: in
     return spark.createDataFrame(found, "feature string, rmse double, rmse_shuffled double, importance double, rank int")
 
 
+def trip_fare_backtest(spark: SparkSession, data_dir: str, at_once: int = 4, **settings: int) -> DataFrame:
+    """Error of the fare model in each week when it learns only from trips picked up and received before the week.
+
+    Beside it stands the error of predicting the mean fare of those trips. Weeks start on Monday; one without
+    earlier or own trips is left out. ``at_once`` weeks are fitted side by side, and no model is saved.
+    """
+    rows = trips(spark, data_dir)
+    for lookup, features in zip(LOOKUPS, (windows.pickup_features(rows), windows.dropoff_features(rows)), strict=True):
+        rows = point_in_time_lookup(rows, features, lookup.lookup_key, lookup.timestamp_lookup_key, ["zip"], "ts", features.columns[2:])
+    week = F.to_date(F.date_trunc("week", "tpep_pickup_datetime"))
+    rows = rows.where("fare_amount IS NOT NULL").withColumn("_week", week)
+    rows = checkpoint(rows.repartition("trip_id").sortWithinPartitions(*rows.columns))  # a fixed order gives the same trees each time
+
+    def score(start: date) -> tuple | None:
+        monday = F.lit(start).cast("timestamp_ntz")
+        train, test = rows.where((F.col("tpep_pickup_datetime") < monday) & (F.col("received_at") < monday)), rows.where(F.col("_week") == F.lit(start))
+        known = train.agg(F.count("*").alias("n"), F.avg("fare_amount").alias("mean")).first()
+        if not known.n:
+            return None
+        error = lambda guess: F.sqrt(F.avg((F.col("fare_amount") - guess) ** 2))
+        found = fit_fares(train, **settings).transform(test).agg(F.count("*").alias("n"), error(F.col("prediction")).alias("rmse"), error(F.lit(known.mean)).alias("rmse_mean")).first()
+        return start, known.n, found.n, found.rmse, found.rmse_mean
+
+    weeks = [r._week for r in rows.select("_week").distinct().orderBy("_week").collect()]
+    with ThreadPool(at_once) as pool:
+        scored = pool.map(inheritable_thread_target(spark)(score), weeks)
+    return spark.createDataFrame([x for x in scored if x], "week_start date, rows_train bigint, rows_test bigint, rmse double, rmse_mean double")
+
+
 BANDED_MODEL = "taxi_fare_regressor_banded"
 # Post-processing packaged after the fare model: cents, half away from zero, and a band label.
 BAND_STEP = ("SELECT *, ROUND(prediction, 2) AS prediction_rounded, "
@@ -282,3 +339,29 @@ SELECT trip_id, trip_distance, pickup_zip, dropoff_zip, mean_fare_window_1h_pick
        count_trips_window_1h_pickup_zip, count_trips_window_30m_dropoff_zip, dropoff_is_weekend, fare_amount
 FROM b
 """
+
+TRIP_FEATURES_AS_KNOWN_SQL = f"""
+WITH p AS ({PICKUP_WINDOW_FEATURES_SQL}), d AS ({DROPOFF_WINDOW_FEATURES_SQL}),
+t AS MATERIALIZED (SELECT *, ROW_NUMBER() OVER () AS r FROM taxi_trips),
+pk AS (
+  SELECT t.r, w.ts, CAST(AVG(w.fare_amount) AS FLOAT) AS mean_fare, CAST(COUNT(*) AS INTEGER) AS trips
+  FROM t JOIN (SELECT *, time_bucket(INTERVAL 15 MINUTE, tpep_pickup_datetime) + i * INTERVAL 15 MINUTE AS ts FROM taxi_trips, range(1, 5) r(i)) w
+    ON w.pickup_zip = t.pickup_zip AND w.ts <= t.tpep_pickup_datetime AND w.received_at <= t.tpep_pickup_datetime
+  GROUP BY t.r, w.ts QUALIFY ROW_NUMBER() OVER (PARTITION BY t.r ORDER BY w.ts DESC) = 1),
+dk AS (
+  SELECT t.r, w.ts, CAST(COUNT(*) AS INTEGER) AS trips
+  FROM t JOIN (SELECT *, time_bucket(INTERVAL 30 MINUTE, tpep_dropoff_datetime) + INTERVAL 30 MINUTE AS ts FROM taxi_trips) w
+    ON w.dropoff_zip = t.dropoff_zip AND w.ts <= t.tpep_dropoff_datetime AND w.received_at <= t.tpep_dropoff_datetime
+  GROUP BY t.r, w.ts QUALIFY ROW_NUMBER() OVER (PARTITION BY t.r ORDER BY w.ts DESC) = 1),
+a AS (
+  SELECT t.*, p.mean_fare_window_1h_pickup_zip, p.count_trips_window_1h_pickup_zip
+  FROM t ASOF LEFT JOIN p ON t.pickup_zip = p.zip AND t.tpep_pickup_datetime >= p.ts),
+b AS (
+  SELECT a.*, d.count_trips_window_30m_dropoff_zip, d.dropoff_is_weekend
+  FROM a ASOF LEFT JOIN d ON a.dropoff_zip = d.zip AND a.tpep_dropoff_datetime >= d.ts)
+SELECT trip_id, mean_fare_window_1h_pickup_zip, count_trips_window_1h_pickup_zip, count_trips_window_30m_dropoff_zip, dropoff_is_weekend,
+       pk.mean_fare AS mean_fare_window_1h_pickup_zip_known, pk.trips AS count_trips_window_1h_pickup_zip_known,
+       dk.trips AS count_trips_window_30m_dropoff_zip_known,
+       CASE WHEN dk.ts IS NULL THEN NULL WHEN dayofweek(timezone('America/New_York', timezone('UTC', dk.ts))) IN (0, 6) THEN 1 ELSE 0 END AS dropoff_is_weekend_known
+FROM b LEFT JOIN pk USING (r) LEFT JOIN dk USING (r)
+"""

@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same, duckdb_rows
 from datafolder import data_root
-from strata.plans import retail
+from strata.plans import households, retail
 
 CASES = [
     ("targeted_products", retail.targeted_products, retail.TARGETED_PRODUCTS_SQL),
@@ -97,3 +97,13 @@ def test_shares_of_a_small_shop(spark, small_shop):
     assert (one.has_pdates_manuf_coupon_redemptions, two.pdates_manuf_coupon_redemptions) == (0, 1.0)
     recent = retail.household_promotion_features(spark, small_shop, first_day=2, last_day=2).collect()
     assert [(r.household_id, r.amount_list_with_campaign_coupon_redemptions) for r in recent] == [(1, 1.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_value_scores_stand_beside_stored_segments(spark, folder):
+    d = os.path.join(data_root(), folder)
+    segments = households.household_segments_kmeans(spark, d, restarts=10, batches=1)
+    stored = {r.household_id: r.bestofk_cluster for r in segments.collect()}
+    scored = households.household_value_scores(spark, d)
+    assert_same(scored.drop("cluster"), households.HOUSEHOLD_VALUE_SCORES_SQL, d)
+    assert all(r.cluster == stored.get(r.household_id) for r in scored.collect())

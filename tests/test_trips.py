@@ -22,6 +22,7 @@ CASES = [
     ("fare_sum_by_zip_presence", trips.fare_sum_by_zip_presence, trips.FARE_SUM_BY_ZIP_PRESENCE_SQL),
     ("trip_feature_tables_build", trips.trip_feature_tables_build, trips.TRIP_FEATURE_TABLES_SQL),
     ("trip_training_set", trips.trip_training_set, trips.TRIP_TRAINING_SET_SQL),
+    ("trip_features_as_known", trips.trip_features_as_known, trips.TRIP_FEATURES_AS_KNOWN_SQL),
 ]
 
 
@@ -137,3 +138,14 @@ def test_fare_model_train_and_score(spark, sf_dir):
     assert rows == importance.collect() == trips.trip_fare_feature_importance(spark, sf_dir).collect()
     assert rows[0].feature == "trip_distance" and sorted(r.feature for r in rows) == sorted(trips.FARE_FEATURES)
     assert all(abs(r.rmse - m.rmse) < 1e-9 and r.importance == r.rmse_shuffled - r.rmse for r in rows)
+
+
+def test_backtest_learns_from_the_past_only(spark, small_dir):
+    run = lambda: trips.trip_fare_backtest(spark, small_dir, rounds=5, depth=3).collect()
+    rows = run()
+    assert rows == run()
+    assert sum(r.rows_test * r.rmse ** 2 for r in rows) < sum(r.rows_test * r.rmse_mean ** 2 for r in rows)
+    _, expected = duckdb_rows("""
+        WITH t AS (SELECT *, CAST(date_trunc('week', tpep_pickup_datetime) AS DATE) AS w FROM taxi_trips WHERE fare_amount IS NOT NULL)
+        SELECT a.w, (SELECT COUNT(*) FROM t WHERE tpep_pickup_datetime < a.w AND received_at < a.w) AS n, COUNT(*) FROM t a GROUP BY a.w HAVING n > 0 ORDER BY 1""", small_dir)
+    assert [tuple(r)[:3] for r in rows] == expected
