@@ -257,7 +257,7 @@ class FeatureStore:
                 if not t.timestamp_keys:
                     raise ValueError(f"{t.name} has no timestamp key")
                 out = point_in_time_lookup(out, feats, lk.lookup_key, lk.timestamp_lookup_key, t.primary_keys,
-                                           t.timestamp_keys[0], names)
+                                           t.timestamp_keys[0], names, counted=base if set(base.columns) >= {*lk.lookup_key, lk.timestamp_lookup_key} else None)
             else:
                 if t.timestamp_keys:
                     raise ValueError(f"{t.name} is a time-series table; give a timestamp lookup key")

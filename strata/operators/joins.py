@@ -8,6 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint
+
+MOST_BROADCAST = 1_000_000  # narrow rows
 
 def join_lookup_default(df: DataFrame, lookup: DataFrame, on: str, value_col: str, out_col: str,
                         default: int = -1) -> DataFrame:
@@ -111,9 +114,19 @@ def _time_bucket(c: str, bucket_hours: int):
     return F.floor(hours / F.lit(bucket_hours))
 
 
+def _busy_buckets(rows: DataFrame, row_keys: Sequence[str], ts: str, keys: Sequence[str], bucket_hours: int, rows_per_task: int) -> DataFrame | None:
+    """Buckets of more than ``rows_per_task`` rows with the number of tasks that each needs; None if there are none."""
+    sizes = (rows.select(*[F.col(b).alias(k) for b, k in zip(row_keys, keys, strict=True)], _time_bucket(ts, bucket_hours).alias("_bucket"))
+             .dropna().groupBy(*keys, "_bucket").agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks")))
+    busy = checkpoint(sizes.where("_tasks > 1"))
+    found = busy.limit(MOST_BROADCAST + 1).count()
+    return None if not found else F.broadcast(busy) if found <= MOST_BROADCAST else busy
+
+
 def point_in_time_lookup(base: DataFrame, features: DataFrame, base_keys: Sequence[str], base_ts: str,
                          table_keys: Sequence[str], table_ts: str, feature_names: Sequence[str],
-                         strict: bool = False, bucket_hours: int = 24) -> DataFrame:
+                         strict: bool = False, bucket_hours: int = 24, rows_per_task: int = 2_000_000,
+                         counted: DataFrame | None = None) -> DataFrame:
     """As-of join: for each base row, the latest feature row with the same key and ``ts <= row time``.
 
     The whole matched feature row is taken, so a NULL in the newest row is not filled from
@@ -125,7 +138,11 @@ def point_in_time_lookup(base: DataFrame, features: DataFrame, base_keys: Sequen
     window is partitioned by (key, time bucket); each bucket is seeded with the latest
     feature row of earlier buckets, found from per-(key, bucket) maxima, which are small.
     Base rows travel through the union whole, so no join back is needed. No inequality
-    join and no cross join is used.
+    join and no cross join is used. The base rows of a bucket with more than
+    ``rows_per_task`` are spread over several tasks, each with a copy of its feature rows.
+
+    Base rows are counted first. Where ``base`` is costly to compute, ``counted`` may give other
+    rows with the same keys and times.
     """
     if len(base_keys) != len(table_keys):
         raise ValueError(f"lookup key {list(base_keys)} does not pair with primary keys {list(table_keys)}")
@@ -168,6 +185,7 @@ def point_in_time_lookup(base: DataFrame, features: DataFrame, base_keys: Sequen
     for k in keys:
         ok = ok & F.col(k).isNotNull()
     base_ok = base_all.where(ok)
+    busy = _busy_buckets(base if counted is None else counted, base_keys, base_ts, keys, bucket_hours, rows_per_task)
     base_type = base_all.schema["_base"].dataType
 
     # Seeds: for each (key, bucket) holding base rows, the newest feature row of earlier buckets.
@@ -186,10 +204,15 @@ def point_in_time_lookup(base: DataFrame, features: DataFrame, base_keys: Sequen
 
     cols = [*keys, "_bucket", "_ts", "_kind", "_feat"]
     no_base = F.lit(None).cast(base_type).alias("_base")
-    unioned = (feats.select(*cols, no_base)
-               .unionByName(seeds.select(*cols, no_base))
-               .unionByName(base_all.select(*cols, "_base")))
-    w = (Window.partitionBy(*keys, "_bucket")
+    known, asking = feats.select(*cols, no_base).unionByName(seeds.select(*cols, no_base)), base_all.select(*cols, "_base")
+    spread = [*keys, "_bucket"]
+    if busy is not None:
+        spread.append("_task")
+        tasks = F.coalesce("_tasks", F.lit(1).cast("long"))
+        known = known.join(busy, [*keys, "_bucket"], "left").withColumn("_task", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1))).drop("_tasks")
+        asking = asking.join(busy, [*keys, "_bucket"], "left").withColumn("_task", F.pmod(F.xxhash64("_base"), tasks)).drop("_tasks")
+    unioned = known.unionByName(asking)
+    w = (Window.partitionBy(*spread)
          .orderBy(F.when(F.col("_kind") == -1, 0).otherwise(1), "_ts", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = (unioned.select("_kind", "_base", F.last("_feat", ignorenulls=True).over(w).alias("_m"))

@@ -167,7 +167,7 @@ def trip_features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = [(pickup, windows.pickup_features(rows), "ts"), (dropoff, windows.dropoff_features(rows), "ts"),
                (pickup, pickup_known, "known_at"), (dropoff, dropoff_known, "known_at")]
     for (zip_code, time), features, ts in lookups:
-        out = point_in_time_lookup(out, features, [zip_code], time, ["zip"], ts, features.columns[2:])
+        out = point_in_time_lookup(out, features, [zip_code], time, ["zip"], ts, features.columns[2:], counted=rows)
     return out.drop(*pickup, *dropoff)
 
 
@@ -231,15 +231,15 @@ def trip_fare_feature_importance(spark: SparkSession, data_dir: str, version: in
     return spark.createDataFrame(found, "feature string, rmse double, rmse_shuffled double, importance double, rank int")
 
 
-def trip_fare_backtest(spark: SparkSession, data_dir: str, at_once: int = 4, **settings: int) -> DataFrame:
+def trip_fare_backtest(spark: SparkSession, data_dir: str, at_once: int = 8, **settings: int) -> DataFrame:
     """Error of the fare model in each week when it learns only from trips picked up and received before the week.
 
     Beside it stands the error of predicting the mean fare of those trips. Weeks start on Monday; one without
     earlier or own trips is left out. ``at_once`` weeks are fitted side by side, and no model is saved.
     """
-    rows = trips(spark, data_dir)
-    for lookup, features in zip(LOOKUPS, (windows.pickup_features(rows), windows.dropoff_features(rows)), strict=True):
-        rows = point_in_time_lookup(rows, features, lookup.lookup_key, lookup.timestamp_lookup_key, ["zip"], "ts", features.columns[2:])
+    rows = recorded = trips(spark, data_dir)
+    for lookup, features in zip(LOOKUPS, (windows.pickup_features(recorded), windows.dropoff_features(recorded)), strict=True):
+        rows = point_in_time_lookup(rows, features, lookup.lookup_key, lookup.timestamp_lookup_key, ["zip"], "ts", features.columns[2:], counted=recorded)
     week = F.to_date(F.date_trunc("week", "tpep_pickup_datetime"))
     rows = rows.where("fare_amount IS NOT NULL").withColumn("_week", week)
     rows = checkpoint(rows.repartition("trip_id").sortWithinPartitions(*rows.columns))  # a fixed order gives the same trees each time

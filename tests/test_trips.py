@@ -87,6 +87,8 @@ def test_point_in_time_edges(spark):
     # filled from an older one; later buckets are seeded from earlier ones; repeats stay.
     assert got == [(1, None, None), (2, 1.0, 10), (3, None, 11), (4, None, None), (5, None, None),
                    (6, None, None), (7, None, 11), (7, None, 11)]
+    split = point_in_time_lookup(base, feats, ["k"], "t", ["key"], "ts", ["f", "g"], rows_per_task=1)
+    assert sorted((r.row_id, r.f, r.g) for r in split.collect()) == got
     strict = point_in_time_lookup(base, feats, ["k"], "t", ["key"], "ts", ["f", "g"], strict=True)
     assert {r.row_id: r.g for r in strict.collect()}[2] is None
     with pytest.raises(ValueError):
