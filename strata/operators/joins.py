@@ -114,11 +114,9 @@ def _time_bucket(c: str, bucket_hours: int):
     return F.floor(hours / F.lit(bucket_hours))
 
 
-def _busy_buckets(rows: DataFrame, row_keys: Sequence[str], ts: str, keys: Sequence[str], bucket_hours: int, rows_per_task: int) -> DataFrame | None:
+def _busy_buckets(asked: DataFrame, rows_per_task: int) -> DataFrame | None:
     """Buckets of more than ``rows_per_task`` rows with the number of tasks that each needs; None if there are none."""
-    sizes = (rows.select(*[F.col(b).alias(k) for b, k in zip(row_keys, keys, strict=True)], _time_bucket(ts, bucket_hours).alias("_bucket"))
-             .dropna().groupBy(*keys, "_bucket").agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks")))
-    busy = checkpoint(sizes.where("_tasks > 1"))
+    busy = checkpoint(asked.groupBy(*asked.columns).agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks")).where("_tasks > 1"))
     found = busy.limit(MOST_BROADCAST + 1).count()
     return None if not found else F.broadcast(busy) if found <= MOST_BROADCAST else busy
 
@@ -141,8 +139,8 @@ def point_in_time_lookup(base: DataFrame, features: DataFrame, base_keys: Sequen
     join and no cross join is used. The base rows of a bucket with more than
     ``rows_per_task`` are spread over several tasks, each with a copy of its feature rows.
 
-    Base rows are counted first. Where ``base`` is costly to compute, ``counted`` may give other
-    rows with the same keys and times.
+    Base rows are counted first. Where ``base`` is costly to compute, as after another lookup,
+    ``counted`` may give other rows with the same keys and times; then ``base`` is read once.
     """
     if len(base_keys) != len(table_keys):
         raise ValueError(f"lookup key {list(base_keys)} does not pair with primary keys {list(table_keys)}")
@@ -181,18 +179,16 @@ def point_in_time_lookup(base: DataFrame, features: DataFrame, base_keys: Sequen
         F.lit(None).cast(feat_type).alias("_feat"), base_struct.alias("_base"),
         F.when(valid, _time_bucket(base_ts, bucket_hours)).otherwise(F.lit(-1) - salt).alias("_bucket"),
     )
-    ok = F.col("_ts").isNotNull()
-    for k in keys:
-        ok = ok & F.col(k).isNotNull()
-    base_ok = base_all.where(ok)
-    busy = _busy_buckets(base if counted is None else counted, base_keys, base_ts, keys, bucket_hours, rows_per_task)
+    asked = (base if counted is None else counted).select(
+        *[F.col(b).alias(k) for b, k in zip(base_keys, keys, strict=True)], _time_bucket(base_ts, bucket_hours).alias("_bucket")).dropna()
+    busy = _busy_buckets(asked, rows_per_task)
     base_type = base_all.schema["_base"].dataType
 
     # Seeds: for each (key, bucket) holding base rows, the newest feature row of earlier buckets.
     last_per_bucket = feats.groupBy(*keys, "_bucket").agg(
         F.max_by(F.struct("_ts", "_feat"), F.col("_ts")).alias("_last"))
     last_type = last_per_bucket.schema["_last"].dataType
-    base_buckets = base_ok.select(*keys, "_bucket").distinct()
+    base_buckets = asked.distinct()
     grid = (last_per_bucket.unionByName(base_buckets.withColumn("_last", F.lit(None).cast(last_type)))
             .groupBy(*keys, "_bucket").agg(F.max("_last").alias("_last")))
     w_prev = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
