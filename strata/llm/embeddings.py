@@ -3,11 +3,11 @@
 Unit vectors are rotated so that leading dimensions carry most of their length. Cosines of at least
 ``THRESHOLD`` mean a distance of at most ``sqrt(2 - 2 * THRESHOLD)``, also in each dimension, so a vector is
 compared only with its own and the neighbouring cells of a grid over the first two dimensions. Cells
-are cut into tiles of about ``TILE`` vectors. Within a tile, products are summed a few dimensions at a
+are cut into tiles of at most ``TILE`` vectors. For two tiles, products are summed a few dimensions at a
 time; what the rest can add is at most the product of the suffix norms, and vectors with no partner left
 in reach are dropped from the remaining sums.
 
-Equal vectors are compared once. Links are counted, and only those that join components leave a tile.
+Equal vectors are compared once. Links are counted, and only those that join components leave a pair of tiles.
 
 Odd input: vectors that are null, zero, or hold null or non-finite components have no links. All other
 vectors must have the same length.
@@ -29,7 +29,8 @@ from strata.session import checkpoint
 
 THRESHOLD = 0.95
 TILE = 2048
-SLAB = 8
+TILES_PER_TASK = 16
+SLAB = 16
 
 
 def unit_vectors(table: DataFrame, vec_id: str, embedding: str) -> DataFrame:
@@ -91,10 +92,9 @@ def linked(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray,
     return rows[i], columns[j]
 
 
-def compare_tiles(classes: DataFrame, threshold: float) -> DataFrame:
-    """For classes of equal vectors (``id``, ``size``, ``unit``): rows with ``n`` links of ``a``, or a joining link ``a``-``b``."""
+def pack_tiles(classes: DataFrame, radius: float) -> DataFrame:
+    """Classes of equal vectors (``id``, ``size``, ``unit``), rotated and packed by grid cell (``x``, ``y``) into tiles."""
     axes = principal_axes(classes)
-    radius = math.sqrt(2 - 2 * threshold) + 1e-9
 
     def rotate(batches):
         for batch in batches:
@@ -105,62 +105,73 @@ def compare_tiles(classes: DataFrame, threshold: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("size"), pa.array([v.tobytes() for v in x], pa.binary()), pa.array(cells[:, 0]), pa.array(second)],
                                              ["id", "size", "unit", "x", "y"])
 
-    placed = checkpoint(classes.mapInArrow(rotate, "id bigint, size bigint, unit binary, x bigint, y bigint"))
-    tiles = placed.groupBy("x", "y").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    # A pair in neighbouring cells meets in one of them; a pair of one cell meets in the smaller id's tile.
-    ways = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)]))
-    guests = placed.withColumn("way", F.explode(ways)).select(
-        "id", "size", "unit", (F.col("x") + F.col("way.i")).alias("x"), (F.col("y") + F.col("way.j")).alias("y"),
-        F.when((F.col("way.i") == 0) & (F.col("way.j") == 0), 1).otherwise(2).alias("role"))
-    guests = guests.join(tiles, ["x", "y"]).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
-    hosts = placed.join(tiles, ["x", "y"]).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int")).drop("tiles").withColumn("role", F.lit(0))
+    def pack(batches):
+        cell, ids, sizes, units = None, [], [], []
 
-    def compare(batches):
-        key, ids, sizes, units, labels, counts = None, [], [], [], None, None
+        def tile():
+            values = [np.array(ids, np.int64).tobytes(), np.array(sizes, np.int64).tobytes(), b"".join(units), *cell]
+            return pa.RecordBatch.from_pylist([dict(zip(["ids", "sizes", "units", "x", "y"], values, strict=True))])
 
-        def rows(columns):
-            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["a", "b", "n"])
+        for batch in batches:
+            for one, size, unit, *place in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if ids and (place != cell or len(ids) == TILE):
+                    yield tile()
+                    ids, sizes, units = [], [], []
+                cell = place
+                ids.append(one)
+                sizes.append(size)
+                units.append(unit)
+        if ids:
+            yield tile()
+
+    placed = classes.mapInArrow(rotate, "id bigint, size bigint, unit binary, x bigint, y bigint")
+    ordered = placed.repartitionByRange("x", "y", "id").sortWithinPartitions("x", "y")
+    return checkpoint(ordered.mapInArrow(pack, "ids binary, sizes binary, units binary, x bigint, y bigint").withColumn("tile", F.monotonically_increasing_id()))
+
+
+def joining_links(i: np.ndarray, j: np.ndarray, hosts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of links sorted by ``i``, enough to connect all that they connect."""
+    labels, kept = np.arange(hosts), []
+    edges = np.flatnonzero(np.diff(i, prepend=-1, append=-1)) if len(i) else []
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        groups, first = np.unique(labels[j[start:end]], return_index=True)
+        kept.append(start + first)
+        if len(groups) > 1:
+            labels[np.isin(labels, groups)] = groups[0]
+    kept = np.concatenate(kept) if kept else np.zeros(0, np.int64)
+    return i[kept], j[kept]
 
+
+def compare_tiles(classes: DataFrame, threshold: float) -> DataFrame:
+    """For classes of equal vectors (``id``, ``size``, ``unit``): rows with ``n`` links of ``a``, or a joining link ``a``-``b``.
+
+    Tasks read the pairs of tiles that they compare from the stored tiles, so no vector is copied into a shuffle.
+    """
+    tiles = pack_tiles(classes, math.sqrt(2 - 2 * threshold) + 1e-9)
+    spread = math.ceil(2 * math.sqrt(tiles.sparkSession.sparkContext.defaultParallelism))
+    tiles = tiles.coalesce(max(spread, math.ceil(tiles.count() / TILES_PER_TASK)))
+    others = tiles.select(*(F.col(c).alias(f"other_{c}") for c in tiles.columns))
+    near = (F.abs(F.col("x") - F.col("other_x")) <= 1) & (F.abs(F.col("y") - F.col("other_y")) <= 1)
+    met = tiles.join(others.hint("shuffle_replicate_nl"), near & (F.col("tile") <= F.col("other_tile")))
+
+    def compare(batches):
         for batch in batches:
-            table = batch.to_pandas()
-            for own, part in table.groupby(["x", "y", "tile", "role"], sort=False):
-                if own[:3] != key:
-                    if counts is not None:
-                        yield rows((ids, [None] * len(ids), counts))
-                    key, ids, sizes, units, labels, counts = own[:3], [], [], [], None, None
-                data = np.array([np.frombuffer(u) for u in part.unit])
-                if own[3] == 0:
-                    ids, sizes, units = np.append(ids, part.id).astype(np.int64), np.append(sizes, part["size"]).astype(np.int64), [*units, data]
-                    continue
-                if not len(ids):
+            for ids, sizes, units, other_ids, other_sizes, other_units, same in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                ids, sizes, other_ids, other_sizes = (np.frombuffer(x, np.int64) for x in (ids, sizes, other_ids, other_sizes))
+                i, j = linked(np.frombuffer(units).reshape(len(ids), -1), np.frombuffer(other_units).reshape(len(other_ids), -1), threshold)
+                if same:
+                    i, j = i[i < j], j[i < j]
+                if not len(i):
                     continue
-                if labels is None:
-                    units, labels, counts = np.concatenate(units), np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-                for at in range(0, len(data), TILE):
-                    guest, weight = part.id.to_numpy()[at:at + TILE], part["size"].to_numpy()[at:at + TILE]
-                    i, j = linked(data[at:at + TILE], units, threshold)
-                    if own[3] == 1:
-                        i, j = i[guest[i] > ids[j]], j[guest[i] > ids[j]]
-                    np.add.at(counts, j, weight[i])
-                    back = np.zeros(len(guest), dtype=np.int64)
-                    np.add.at(back, i, sizes[j])
-                    seen = np.flatnonzero(back)
-                    joins = []
-                    edges = np.searchsorted(i, np.append(seen, len(guest)))
-                    for g, a in zip(seen.tolist(), edges.tolist(), strict=False):
-                        mine = j[a:np.searchsorted(i, g, side="right")]
-                        groups, first = np.unique(labels[mine], return_index=True)
-                        joins += [(guest[g], ids[mine[f]]) for f in first]
-                        if len(groups) > 1:
-                            labels[np.isin(labels, groups)] = groups[0]
-                    if len(seen):
-                        yield rows((guest[seen], [None] * len(seen), back[seen]))
-                        yield rows((*zip(*joins, strict=True), [0] * len(joins)))
-        if counts is not None:
-            yield rows((ids, [None] * len(ids), counts))
-
-    visits = hosts.unionByName(guests).repartition("x", "y", "tile").sortWithinPartitions("x", "y", "tile", "role")
-    return visits.mapInArrow(compare, "a bigint, b bigint, n bigint")
+                for own, at, weights in ((ids, i, other_sizes[j]), (other_ids, j, sizes[i])):
+                    counts = np.bincount(at, weights, len(own)).astype(np.int64)
+                    seen = np.flatnonzero(counts)
+                    yield pa.RecordBatch.from_arrays([pa.array(own[seen]), pa.nulls(len(seen), pa.int64()), pa.array(counts[seen])], ["a", "b", "n"])
+                i, j = joining_links(i, j, len(other_ids))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(other_ids[j]), pa.array(np.zeros(len(i), np.int64))], ["a", "b", "n"])
+
+    return met.select("ids", "sizes", "units", "other_ids", "other_sizes", "other_units", (F.col("tile") == F.col("other_tile")).alias("same")).mapInArrow(
+        compare, "a bigint, b bigint, n bigint")
 
 
 def link_embeddings(table: DataFrame, threshold: float = THRESHOLD, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from strata.llm.embeddings import link_embeddings, linked
+from strata.llm.embeddings import compare_tiles, link_embeddings, linked
 
 
 def brute(vectors):
@@ -35,3 +35,12 @@ def test_early_stopping_loses_nothing():
     a = draw.normal(size=(200, 20)) * np.linspace(3, 0.1, 20)
     a /= np.linalg.norm(a, axis=1)[:, None]
     assert set(zip(*map(np.ndarray.tolist, linked(a, a, 0.8)), strict=True)) == set(zip(*map(np.ndarray.tolist, np.nonzero(a @ a.T >= 0.8)), strict=True))
+
+
+def test_vectors_are_not_copied_into_a_shuffle(spark, monkeypatch):
+    """The comparison joins stored tiles without an exchange, so disk grows as the vectors do."""
+    monkeypatch.setattr("strata.llm.embeddings.TILE", 20)
+    draw = np.random.default_rng(3).normal(size=(200, 8))
+    rows = [(i, 1, (v / np.linalg.norm(v)).tobytes()) for i, v in enumerate(draw)]
+    plan = compare_tiles(spark.createDataFrame(rows, "id long, size long, unit binary"), 0.95)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
