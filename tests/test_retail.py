@@ -8,6 +8,7 @@ import pytest
 
 from compare import assert_same, duckdb_rows
 from datafolder import data_root
+from strata.operators import promotions
 from strata.plans import households, retail
 
 CASES = [
@@ -107,3 +108,14 @@ def test_value_scores_stand_beside_stored_segments(spark, folder):
     scored = households.household_value_scores(spark, d)
     assert_same(scored.drop("cluster"), households.HOUSEHOLD_VALUE_SCORES_SQL, d)
     assert all(r.cluster == stored.get(r.household_id) for r in scored.collect())
+
+
+def test_targeted_pairs_are_not_shuffled(spark):
+    """A pair of several campaigns appears once without an exchange of the pairs."""
+    campaigns = spark.createDataFrame([(1,), (2,), (3,)], "campaign_id long")
+    members = spark.createDataFrame([(h, c) for h in range(6) for c in (1, 2, 3, 99) if (h + c) % 3] * 2, "household_id long, campaign_id long")
+    coupons = spark.createDataFrame([(p, c) for p in range(8) for c in (1, 2, 3, 99) if (p * c) % 4] * 2, "product_id long, campaign_id long")
+    pairs = promotions.targeted_products(campaigns, members, coupons, members_per_task=2)
+    want = {(h, p) for h in range(6) for p in range(8) if any((h + c) % 3 and (p * c) % 4 for c in (1, 2, 3))}
+    assert sorted(map(tuple, pairs.collect())) == sorted(want)
+    assert "Aggregate" not in pairs._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
