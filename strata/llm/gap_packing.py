@@ -7,7 +7,7 @@ least afterwards, which keeps gaps of many sizes at hand for what is still to co
 only when no open one has room.
 
 The rule looks at lengths and gaps alone, so the histogram of lengths is all that reaches the driver.
-Equal lengths are placed in groups of at most one ``STEPS``-th of all pieces; the plan says which ranks
+Each step places one ``STEPS``-th of the pieces of a length that are still left, at least one; the plan says which ranks
 of a length go to which sequences, and tasks look their pieces up in it.
 
 Odd input: a null or empty text is the end id alone; repeated ids are packed like other documents, and a
@@ -28,7 +28,7 @@ from strata.llm.tokens import Encoder, ids_crc32, tokenizer_file
 from strata.session import checkpoint
 
 CAPACITY = 2048
-STEPS = 1 << 16
+STEPS = 64
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAPACITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -65,11 +65,11 @@ def place_lengths(histogram: dict[int, int], capacity: int = CAPACITY, steps: in
     """
     counts = np.zeros(capacity + 1, dtype=np.int64)  # open sequences by gap
     holders: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]  # their numbers, as (first, count)
-    group = max(1, -(-sum(histogram.values()) // steps))
     plan, sequences = [], 0
     for length in sorted(histogram, reverse=True):
         rank, left = 0, histogram[length]
         while left:
+            group = -(-left // steps)
             open_, after = counts[length:], counts[:capacity + 1 - length]
             change = np.where(open_ > 0, 2 * (after - open_) + 2, np.iinfo(np.int64).max)
             if open_[0]:  # a sequence that gets full is no longer counted

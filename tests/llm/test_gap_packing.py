@@ -106,3 +106,8 @@ def test_checksums_and_empty_table(spark, texts, tmp_path):
         found = packed_whole_documents(spark, f"{tmp_path}/{name}").collect()
         for r, ids in check(found, rows):
             assert r.ids_crc32 == zlib.crc32(np.array(ids, dtype="<u4"))
+
+
+def test_rare_lengths_are_placed_one_by_one_in_any_table():
+    histogram = dict.fromkeys(range(1, 2049), 40)  # more than 65,536 pieces in all
+    assert np.array_equal(place_lengths(histogram), place_lengths(histogram, steps=1 << 40))
