@@ -277,3 +277,26 @@ def test_silhouettes_of_many_rows_are_exact(spark):
     want = ((half - 1) * (1 - near / 10) + (1 - 1 / 9) + half) / n
     got = clustering.labelling_silhouettes(points, 1, leaves, {2: np.array([0, 1])})[2]
     assert abs(got - want) < 1e-6
+
+
+def test_grouped_passes_equal_passes_over_rows(spark):
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(size=(900, 2)), rng.normal(size=(600, 2)) * 3 + 8, np.zeros((200, 2))])
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, x double, y double")
+    groups = clustering._group_points(clustering.prepare_points(df, "id", ["x", "y"]), 2)
+    assert groups.count() < 200
+    ks, centres = np.array([4, 2, 3]), rng.normal(size=(3, 4, 2)) * 5
+    n, sums, sse = clustering._lloyd_pass(groups, 2, centres, ks)
+    for t, k in enumerate(ks):
+        d2 = ((x[:, None] - centres[t, :k]) ** 2).sum(axis=2)
+        label = d2.argmin(axis=1)
+        assert np.array_equal(n[t], np.bincount(label, minlength=4)) and abs(sse[t] - d2.min(axis=1).sum()) < 1e-6
+        assert np.allclose(sums[t, :k], [x[label == c].sum(axis=0) for c in range(k)])
+
+
+def test_equal_trials_are_scored_once(spark, monkeypatch):
+    df, _ = blobs(spark)
+    fitted = clustering.fit_kmeans_trials(clustering.prepare_points(df, "id", ["x", "y"]), 2, [(3, s) for s in range(12)])
+    monkeypatch.setattr(clustering, "_mean_silhouettes", lambda *args: [float(i) for i in range(len(args[-1]))])
+    scores = clustering.trial_silhouettes(None, 2, fitted)
+    assert len(scores) == 12 and len(set(scores.values())) == len({t.centres.tobytes() for t in fitted}) < 12
