@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import permutations
 from statistics import NormalDist
 
 import numpy as np
@@ -300,3 +301,17 @@ def test_equal_trials_are_scored_once(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_mean_silhouettes", lambda *args: [float(i) for i in range(len(args[-1]))])
     scores = clustering.trial_silhouettes(None, 2, fitted)
     assert len(scores) == 12 and len(set(scores.values())) == len({t.centres.tobytes() for t in fitted}) < 12
+
+
+def test_many_leaves_start_in_few_passes(spark, monkeypatch):
+    """Several hundred centres are drawn together, not one in each pass, and lie close to the rows."""
+    from strata.plans.households import ward_leaves
+
+    monkeypatch.setattr(clustering, "_pick_centres", None)
+    x = np.random.default_rng(2).normal(size=(3000, 2))
+    points = clustering.prepare_points(spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, x double, y double"), "id", ["x", "y"])
+    centres, weights, rows, exact = ward_leaves(points, 2, 300)
+    assert not exact and len(centres) == 300 and weights.sum() == 3000 == rows.count()
+    assert ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1).mean() < 0.02
+    few = clustering.prepare_points(spark.createDataFrame([(i, float(i % 3)) for i in range(50)], "id long, x double"), "id", ["x"])
+    assert clustering.spread_start(few, 1, 5, 1).tolist() in [[[float(v)] for v in order] for order in permutations(range(3))]
