@@ -280,6 +280,23 @@ def test_silhouettes_of_many_rows_are_exact(spark):
     assert abs(got - want) < 1e-6
 
 
+def test_distance_sums_need_few_steps_for_neighbours():
+    """Sums by label equal those over all pairs, and come from far fewer running sums than there are rows."""
+    rng = np.random.default_rng(8)
+    x, y = rng.normal(size=(700, 2)), rng.normal(size=(4000, 2))
+    y = y[np.concatenate(clustering._nearby(y, 4))]
+    centres = [rng.normal(size=(k, 2)) for k in (2, 5, 5, 3)]
+    labels = clustering._nearest_of_each(y, centres)
+    starts = np.cumsum([0, 2, 5, 5, 3])
+    sums = np.zeros((15, len(x)))
+    clustering._add_distances(x, y, labels, starts, sums)
+    far = np.sqrt(((x[:, None] - y) ** 2).sum(axis=2))
+    for a, own, c in zip(starts, labels, centres):
+        assert np.array_equal(own, ((y[:, None] - c) ** 2).sum(axis=2).argmin(axis=1))
+        assert len(clustering._label_runs(own, len(c))[0]) < len(y) / 8
+        assert np.allclose(sums[a:a + len(c)], [far[:, own == j].sum(axis=1) for j in range(len(c))])
+
+
 def test_grouped_passes_equal_passes_over_rows(spark):
     rng = np.random.default_rng(6)
     x = np.concatenate([rng.normal(size=(900, 2)), rng.normal(size=(600, 2)) * 3 + 8, np.zeros((200, 2))])
