@@ -297,6 +297,14 @@ def test_distance_sums_need_few_steps_for_neighbours():
         assert np.allclose(sums[a:a + len(c)], [far[:, own == j].sum(axis=1) for j in range(len(c))])
 
 
+def test_silhouettes_of_small_inputs_are_spread_over_tasks(spark):
+    """Comparing a few thousand rows is much work: every block of rows gets a task of its own."""
+    points = spark.range(5000).select(F.col("id").alias("_id"), F.rand(3).alias("_x0"), (F.col("id") % 2).cast("int").alias("cluster"))
+    rows, _ = clustering.silhouette_samples(points.drop("cluster"), 1, points.select("_id", "cluster"))
+    tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 5000 and len(tasks) >= 8 and max(tasks) <= 1024
+
+
 def test_grouped_passes_equal_passes_over_rows(spark):
     rng = np.random.default_rng(6)
     x = np.concatenate([rng.normal(size=(900, 2)), rng.normal(size=(600, 2)) * 3 + 8, np.zeros((200, 2))])
