@@ -285,16 +285,19 @@ def test_distance_sums_need_few_steps_for_neighbours():
     rng = np.random.default_rng(8)
     x, y = rng.normal(size=(700, 2)), rng.normal(size=(4000, 2))
     y = y[np.concatenate(clustering._nearby(y, 4))]
-    centres = [rng.normal(size=(k, 2)) for k in (2, 5, 5, 3)]
-    labels = clustering._nearest_of_each(y, centres)
-    starts = np.cumsum([0, 2, 5, 5, 3])
-    sums = np.zeros((15, len(x)))
-    clustering._add_distances(x, y, labels, starts, sums)
     far = np.sqrt(((x[:, None] - y) ** 2).sum(axis=2))
-    for a, own, c in zip(starts, labels, centres):
-        assert np.array_equal(own, ((y[:, None] - c) ** 2).sum(axis=2).argmin(axis=1))
-        assert len(clustering._label_runs(own, len(c))[0]) < len(y) / 8
-        assert np.allclose(sums[a:a + len(c)], [far[:, own == j].sum(axis=1) for j in range(len(c))])
+    for times in (1, 8):  # few labellings and many
+        centres = [rng.normal(size=(k, 2)) for k in (2, 5, 5, 3) * times]
+        labels = clustering._nearest_of_each(y, centres)
+        for own, c in zip(labels, centres):
+            assert np.array_equal(own, ((y[:, None] - c) ** 2).sum(axis=2).argmin(axis=1))
+            assert len(clustering._label_runs(own, len(c))[0]) < len(y) / 8
+        labels.append(rng.integers(0, 4, len(y)))  # neighbours differ
+        starts = np.cumsum([0, *map(len, centres), 4])
+        sums = np.zeros((starts[-1], len(x)))
+        clustering._add_distances(x, y, labels, starts, sums)
+        for a, b, own in zip(starts[:-1], starts[1:], labels):
+            assert np.allclose(sums[a:b], [far[:, own == j].sum(axis=1) for j in range(b - a)])
 
 
 def test_silhouettes_of_small_inputs_are_spread_over_tasks(spark):
