@@ -236,6 +236,21 @@ def test_labelling_silhouettes_equal_single_labelling(spark):
         assert abs(got[k] - brute_silhouette(pts, lab).mean()) < 1e-9
 
 
+def test_cuts_of_one_tree_share_their_distance_sums(spark, monkeypatch):
+    """Distances are summed for the clusters of the finest cut, not for those of every cut."""
+    df, pts = blobs(spark)
+    points = clustering.prepare_points(df, "id", ["x", "y"])
+    merges = clustering.ward_merges(pts[:30], np.ones(30))
+    cuts = {k: clustering.cut_tree(merges, 30, k) for k in range(2, 13)}
+    leaves = spark.createDataFrame([(i, i % 30) for i in range(len(pts))], "_id bigint, leaf int")
+    summed, exact = [], clustering._exact_silhouettes
+    monkeypatch.setattr(clustering, "_exact_silhouettes", lambda *args: summed.append(sum(args[4])) or exact(*args))
+    got = clustering.labelling_silhouettes(points, 2, leaves, cuts)
+    assert summed == [12]
+    for k, m in cuts.items():
+        assert abs(got[k] - brute_silhouette(pts, m[np.arange(len(pts)) % 30]).mean()) < 1e-9
+
+
 def test_histogram_auto_bins_match_numpy(spark):
     rng = np.random.default_rng(4)
     v = np.concatenate([rng.normal(size=300), rng.exponential(5, size=50)])
