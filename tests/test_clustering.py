@@ -338,6 +338,35 @@ def test_grouped_passes_equal_passes_over_rows(spark):
         assert np.allclose(sums[t, :k], [x[label == c].sum(axis=0) for c in range(k)])
 
 
+def test_passes_of_many_trials_equal_passes_over_rows(spark):
+    """Many trials are added by products over each cluster's members, also where they have fewer clusters than others."""
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(700, 3)) + 50
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, x double, y double, z double")
+    groups = clustering._group_points(clustering.prepare_points(df, "id", ["x", "y", "z"]), 3)
+    ks, centres = np.arange(1200) % 4 + 1, rng.normal(size=(1200, 4, 3)) + 50
+    centres[np.arange(4) >= ks[:, None]] = 0
+    n, sums, sse = clustering._lloyd_pass(groups, 3, centres, ks)
+    for t in range(0, 1200, 7):
+        d2 = ((x[:, None] - centres[t, :ks[t]]) ** 2).sum(axis=2)
+        label = d2.argmin(axis=1)
+        assert np.array_equal(n[t], np.bincount(label, minlength=4)) and abs(sse[t] - d2.min(axis=1).sum()) < 1e-6
+        assert np.allclose(sums[t, :ks[t]], [x[label == c].sum(axis=0) for c in range(ks[t])])
+
+
+def test_starts_take_few_logarithms(monkeypatch):
+    """The row with the least key is found without the logarithm of every row's number."""
+    ids, weight = np.arange(20_000), np.random.default_rng(1).random(20_000)
+    weight[::3] = 0
+    seeds, taken, log = np.arange(5), [], np.log
+    with np.errstate(divide="ignore"):
+        want = [np.where(weight > 0, -log(clustering.uniform_hash(ids, s, 4)) / weight, np.inf) for s in range(5)]
+    monkeypatch.setattr(np, "log", lambda u: taken.append(np.size(u)) or log(u))
+    got = list(clustering._least_keys(ids, seeds, 4, lambda _: weight))
+    assert got == [(int(key.argmin()), key.min()) for key in want] and sum(taken) < 100
+    assert list(clustering._least_keys(ids, seeds[:1], 4, lambda _: 0 * weight)) == [(0, np.inf)]
+
+
 def test_equal_trials_are_scored_once(spark, monkeypatch):
     df, _ = blobs(spark)
     fitted = clustering.fit_kmeans_trials(clustering.prepare_points(df, "id", ["x", "y"]), 2, [(3, s) for s in range(12)])
